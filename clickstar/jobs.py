@@ -212,3 +212,228 @@ def dim_user_new_keys_job(spark, tables_dir):
 def dim_device_new_keys_job(spark, tables_dir):
     return star.new_dimension_rows(batch_star(spark, tables_dir)["dim_device"],
                                    warehouse(spark, tables_dir, "devices"), "device_id")
+
+
+# --- traffic analytics over clean views ---------------------------------------
+
+from clickstar.operators import quality, traffic, warehouse as wh  # noqa: E402
+
+
+def daily_product_views_job(spark, tables_dir):
+    return traffic.daily_product_views(clean(spark, tables_dir))
+
+
+def daily_store_views_job(spark, tables_dir):
+    return traffic.daily_store_views(clean(spark, tables_dir))
+
+
+def hourly_traffic_job(spark, tables_dir):
+    return traffic.hourly_traffic(clean(spark, tables_dir))
+
+
+def browser_daily_views_job(spark, tables_dir):
+    return traffic.browser_daily_views(clean(spark, tables_dir))
+
+
+def top_products_per_day_job(spark, tables_dir):
+    return traffic.top_products_per_day(clean(spark, tables_dir))
+
+
+def daily_active_users_job(spark, tables_dir):
+    return traffic.daily_active_users(clean(spark, tables_dir))
+
+
+def views_cube_job(spark, tables_dir):
+    return traffic.views_cube(clean(spark, tables_dir))
+
+
+def referrer_breakdown_job(spark, tables_dir):
+    return traffic.referrer_breakdown(clean(spark, tables_dir))
+
+
+def utm_campaign_views_job(spark, tables_dir):
+    return traffic.utm_campaign_views(clean(spark, tables_dir))
+
+
+def recommendation_engagement_job(spark, tables_dir):
+    return traffic.recommendation_engagement(clean(spark, tables_dir))
+
+
+def option_value_views_job(spark, tables_dir):
+    return traffic.option_value_views(landed_events(spark, tables_dir))
+
+
+def collection_funnel_job(spark, tables_dir):
+    return traffic.collection_funnel(clean(spark, tables_dir))
+
+
+def store_moving_average_job(spark, tables_dir):
+    return traffic.store_moving_average(clean(spark, tables_dir))
+
+
+def user_retention_cohorts_job(spark, tables_dir):
+    return traffic.user_retention_cohorts(clean(spark, tables_dir))
+
+
+def bot_traffic_job(spark, tables_dir):
+    return traffic.bot_traffic(clean(spark, tables_dir))
+
+
+def top_ips_job(spark, tables_dir):
+    return traffic.top_ips(clean(spark, tables_dir))
+
+
+# --- data quality -------------------------------------------------------------
+
+def quarantine_stats_job(spark, tables_dir):
+    return quality.quarantine_stats(view_messages(spark, tables_dir))
+
+
+def field_type_drift_job(spark, tables_dir):
+    return quality.field_type_drift(view_messages(spark, tables_dir))
+
+
+def unknown_fields_job(spark, tables_dir):
+    return quality.unknown_fields(view_messages(spark, tables_dir))
+
+
+def time_unit_anomalies_job(spark, tables_dir):
+    return quality.time_unit_anomalies(clean(spark, tables_dir))
+
+
+def late_arrivals_job(spark, tables_dir):
+    return quality.late_arrivals(clean(spark, tables_dir))
+
+
+def key_collisions_job(spark, tables_dir):
+    return quality.key_collisions(clean(spark, tables_dir))
+
+
+def view_id_collisions_job(spark, tables_dir):
+    return quality.view_id_collisions(curated(spark, tables_dir))
+
+
+def null_key_audit_job(spark, tables_dir):
+    return quality.null_key_audit(curated(spark, tables_dir))
+
+
+def relay_dead_letters_job(spark, tables_dir):
+    return quality.relay_dead_letters(source_records(spark, tables_dir))
+
+
+def local_time_offset_job(spark, tables_dir):
+    views = clean(spark, tables_dir).filter(F.col("event_time").isNotNull())
+    return views.select("original_id", "device_id", "event_time", "local_time",
+                        timefn.local_time_offset(F.col("local_time"), F.col("event_time")).alias("offset_minutes"))
+
+
+def browser_family_job(spark, tables_dir):
+    from clickstar.functions.agents import browser_family
+    agents = landed_events(spark, tables_dir).select("user_agent").distinct()
+    return agents.select("user_agent", browser_family(F.col("user_agent")).alias("browser_family"))
+
+
+def device_profile_job(spark, tables_dir):
+    from clickstar.functions.agents import device_type, operating_system
+    devices = warehouse(spark, tables_dir, "devices").select(
+        "device_id", "raw_device_id", "resolution", "user_agent").distinct()
+    return devices.select("device_id", "raw_device_id", "resolution", "user_agent",
+                          operating_system(F.col("user_agent")).alias("os"),
+                          F.lit(None).cast("string").alias("device_model"),
+                          device_type(F.col("user_agent"), F.col("resolution")).alias("device_type"))
+
+
+# --- stored warehouse ---------------------------------------------------------
+
+def user_dim_compaction_job(spark, tables_dir):
+    return wh.user_dim_compaction(warehouse(spark, tables_dir, "users"))
+
+
+def device_dim_compaction_job(spark, tables_dir):
+    return wh.device_dim_compaction(warehouse(spark, tables_dir, "devices"))
+
+
+def fact_replay_dedup_job(spark, tables_dir):
+    return wh.fact_replay_dedup(warehouse(spark, tables_dir, "views"))
+
+
+def fact_orphans_job(spark, tables_dir):
+    return wh.fact_orphans(warehouse(spark, tables_dir, "views"), warehouse(spark, tables_dir, "users"),
+                           warehouse(spark, tables_dir, "devices"))
+
+
+def star_join_views_job(spark, tables_dir):
+    return wh.star_join_views(warehouse(spark, tables_dir, "views"), warehouse(spark, tables_dir, "users"),
+                              warehouse(spark, tables_dir, "devices"))
+
+
+def warehouse_daily_views_job(spark, tables_dir):
+    return wh.warehouse_daily_views(warehouse(spark, tables_dir, "views"))
+
+
+def dim_user_history_job(spark, tables_dir):
+    return wh.dim_user_history(clean(spark, tables_dir))
+
+
+# --- sessions, sketches, graphs and learning -----------------------------------
+
+from clickstar.operators import graph, learning, sessions, sketches  # noqa: E402
+
+
+def clean_with_position(spark, tables_dir):
+    return events.clean_views(view_messages(spark, tables_dir), keep_position=True)
+
+
+def sessionize_views_job(spark, tables_dir):
+    return sessions.sessionize_views(clean(spark, tables_dir))
+
+
+def session_summary_job(spark, tables_dir):
+    return sessions.session_summary(clean(spark, tables_dir))
+
+
+def bounce_rate_job(spark, tables_dir):
+    return sessions.bounce_rate(clean(spark, tables_dir))
+
+
+def product_covisits_job(spark, tables_dir):
+    return sessions.product_covisits(clean(spark, tables_dir))
+
+
+def next_product_transitions_job(spark, tables_dir):
+    return sessions.next_product_transitions(clean(spark, tables_dir))
+
+
+def approx_daily_users_job(spark, tables_dir):
+    return sketches.approx_daily_users(clean(spark, tables_dir))
+
+
+def approx_product_reach_job(spark, tables_dir):
+    return sketches.approx_product_reach(clean(spark, tables_dir))
+
+
+def approx_top_products_job(spark, tables_dir):
+    return sketches.approx_top_products(clean(spark, tables_dir))
+
+
+def ingest_delay_quantiles_job(spark, tables_dir):
+    return sketches.ingest_delay_quantiles(clean_with_position(spark, tables_dir))
+
+
+def identity_clusters_job(spark, tables_dir):
+    session.shared_dir(spark)
+    return graph.identity_clusters(clean(spark, tables_dir))
+
+
+def navigation_pagerank_job(spark, tables_dir):
+    session.shared_dir(spark)
+    return graph.navigation_pagerank(clean(spark, tables_dir))
+
+
+def session_clusters_job(spark, tables_dir):
+    return learning.session_clusters(clean(spark, tables_dir))
+
+
+def product_recommendations_job(spark, tables_dir):
+    session.shared_dir(spark)
+    return learning.product_recommendations(clean(spark, tables_dir))
