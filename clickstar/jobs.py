@@ -437,3 +437,150 @@ def session_clusters_job(spark, tables_dir):
 def product_recommendations_job(spark, tables_dir):
     session.shared_dir(spark)
     return learning.product_recommendations(clean(spark, tables_dir))
+
+
+# --- loads, publishing and streams ---------------------------------------------
+# These jobs write below the session's shared folder (a new folder per run) and
+# return what they stored, read back.
+
+from clickstar.plans import loads  # noqa: E402
+from clickstar.sources.jdbc import JdbcTarget  # noqa: E402
+from clickstar.sources.sinks import JdbcStarSink, ParquetStarSink, write_topic  # noqa: E402
+from clickstar.sources.topics import LOCAL_TOPIC, read_record_stream  # noqa: E402
+from clickstar.streaming import relay, star_stream, windows  # noqa: E402
+
+
+def _parquet_sink(spark, purpose):
+    return ParquetStarSink(session.new_work_dir(spark, purpose))
+
+
+def star_batch_load_job(spark, tables_dir):
+    """Backfill the star from the whole local-topic export; return the stored facts."""
+    sink = _parquet_sink(spark, "star_batch_load")
+    written = loads.star_batch_load(view_messages(spark, tables_dir), sink)
+    return sink.read(spark, "fact_view") if written else batch_star(spark, tables_dir)["fact_view"].limit(0)
+
+
+def validated_star_load_job(spark, tables_dir):
+    """Quarantine unusable records, load the rest; return the stored facts."""
+    sink = _parquet_sink(spark, "validated_star_load")
+    written, _ = loads.validated_star_load(view_messages(spark, tables_dir), sink, sink.path("quarantine"))
+    return sink.read(spark, "fact_view") if written else batch_star(spark, tables_dir)["fact_view"].limit(0)
+
+
+def landed_events_star_load_job(spark, tables_dir):
+    """Load typed landed events through the star; return the stored facts."""
+    sink = _parquet_sink(spark, "landed_star_load")
+    written = loads.landed_star_load(landed_events(spark, tables_dir), sink)
+    return sink.read(spark, "fact_view") if written else batch_star(spark, tables_dir)["fact_view"].limit(0)
+
+
+def star_load_job(spark, tables_dir):
+    """Load the local-topic export as micro-batch 7; return the write log."""
+    sink = _parquet_sink(spark, "star_load")
+    return loads.write_log(spark, loads.load_star_batch(curated(spark, tables_dir), 7, sink))
+
+
+def star_files_export_job(spark, tables_dir):
+    """Write batch 0 twice to per-batch Parquet folders; return rows stored per table."""
+    sink = _parquet_sink(spark, "star_files_export")
+    records = view_messages(spark, tables_dir)
+    loads.star_batch_load(records, sink, batch_id=0)
+    loads.star_batch_load(records, sink, batch_id=0)
+    from clickstar.schema import STAR_TABLES
+    parts = [sink.read(spark, t).groupBy().agg(F.count(F.lit(1)).alias("rows_stored"))
+             .select(F.lit(t).alias("table_name"), "rows_stored") for t in STAR_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def star_load_new_keys_job(spark, tables_dir):
+    """Load into a copy of the stored warehouse appending only new dimension keys."""
+    work = session.new_work_dir(spark, "star_load_new_keys")
+    sink = ParquetStarSink(work)
+    stored_users = warehouse(spark, tables_dir, "users")
+    stored_devices = warehouse(spark, tables_dir, "devices")
+    empty = {t: batch_star(spark, tables_dir)[t].limit(0) for t in ("dim_product", "dim_store", "dim_date")}
+    stored = {
+        "dim_user": loads.stored_dimension(sink, stored_users, "dim_user"),
+        "dim_device": loads.stored_dimension(sink, stored_devices, "dim_device"),
+        **{t: loads.stored_dimension(sink, df, t) for t, df in empty.items()},
+    }
+    written = loads.load_star_batch(curated(spark, tables_dir), 0, sink, mode=loads.NEW_KEYS, stored=stored)
+    return spark.createDataFrame([(t, n) for _, t, n in written], "table_name STRING, appended_rows BIGINT")
+
+
+def jdbc_append_job(spark, tables_dir):
+    """Append the facts to an in-process Derby table over JDBC and read them back."""
+    import uuid
+    target = JdbcTarget(url=f"jdbc:derby:memory:clickstar_{uuid.uuid4().hex[:8]};create=true",
+                        driver="org.apache.derby.jdbc.EmbeddedDriver")
+    sink = JdbcStarSink(target)
+    sink.write("fact_view", fact_view_job(spark, tables_dir), 0)
+    stored = sink.read(spark, "fact_view")
+    from clickstar.schema import FACT_VIEW_COLUMNS
+    types = dict(fact_view_job(spark, tables_dir).dtypes)
+    return stored.select(*[F.col(c.upper()).cast(types[c]).alias(c) for c in FACT_VIEW_COLUMNS])
+
+
+def publish_records_job(spark, tables_dir):
+    """Publish every landed event keyed by device to a topic folder; return the records written."""
+    folder = session.new_work_dir(spark, "publish_records")
+    loads.publish_records(landed_events(spark, tables_dir), "product_view",
+                          lambda recs, topic: write_topic(recs, topic, folder=folder))
+    return spark.read.parquet(folder).select("key", "value")
+
+
+def publish_with_counts_job(spark, tables_dir):
+    """Republish the local-topic values, observing published and rejected counts."""
+    folder = session.new_work_dir(spark, "publish_with_counts")
+    published, rejected = loads.publish_with_counts(
+        view_messages(spark, tables_dir), LOCAL_TOPIC, lambda recs, topic: write_topic(recs, topic, folder=folder))
+    return spark.createDataFrame([(published, rejected)], "published BIGINT, rejected BIGINT")
+
+
+def _stream_table(spark, tables_dir, name):
+    session.configure(spark)
+    return read_record_stream(spark, tables_dir, glob=f"{name}.parquet")
+
+
+def kafka_source_job(spark, tables_dir):
+    """Drain the local topic's record stream (file stand-in) and return every record row."""
+    work = session.new_work_dir(spark, "kafka_source")
+    query = (_stream_table(spark, tables_dir, "view_messages").writeStream.format("parquet")
+             .option("path", f"{work}/records").option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    from clickstar.schema import RECORD_SCHEMA
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{work}/records")
+
+
+def topic_relay_job(spark, tables_dir):
+    """Relay the external topic (file stand-in) to a local topic folder; return what was written."""
+    work = session.new_work_dir(spark, "topic_relay")
+    query = relay.start_relay(_stream_table(spark, tables_dir, "source_records"), f"{work}/checkpoint",
+                              folder=f"{work}/topic", available_now=True)
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/topic").select("key", "value")
+
+
+def star_stream_load_job(spark, tables_dir):
+    """Stream the local topic into the star; return the stored facts."""
+    work = session.new_work_dir(spark, "star_stream_load")
+    sink = ParquetStarSink(f"{work}/star")
+    query = star_stream.start_star_stream(_stream_table(spark, tables_dir, "view_messages"), sink,
+                                          f"{work}/checkpoint", trigger_interval=None)
+    query.awaitTermination()
+    return sink.read(spark, "fact_view")
+
+
+def stream_dim_upsert_job(spark, tables_dir):
+    """Maintain a unique user dimension from the stream; return the rows appended."""
+    work = session.new_work_dir(spark, "stream_dim_upsert")
+    sink = ParquetStarSink(f"{work}/star")
+    query = windows.start_user_upsert(_stream_table(spark, tables_dir, "view_messages"), sink,
+                                      warehouse(spark, tables_dir, "users"), f"{work}/checkpoint")
+    query.awaitTermination()
+    return sink.read(spark, "dim_user")
