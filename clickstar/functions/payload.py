@@ -1,6 +1,6 @@
 """Message payload codecs: decoding, strict-JSON validation and outbound encoding."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,13 @@ INVALID_JSON = "invalid_json"
 JSON_NULL = "json_null"
 REJECTION_REASONS = [NULL_PAYLOAD, INVALID_UTF8, INVALID_JSON, JSON_NULL]
 
-_JSON_WS = " \t\n\r"
+# JSON white space around a value.
+_WS = r"[ \t\n\r]*"
+# The text ends where its value ends: an object, array or string closes at the
+# end, or a literal (number, true, false, null) has no inner white space.
+_WHOLE_VALUE = rf'(?s)^{_WS}(?:\{{.*\}}|\[.*\]|".*"|[^\s{{\["]+){_WS}\z'
+_NULL_VALUE = rf"^{_WS}null{_WS}\z"
+_OBJECT_START = rf"^{_WS}\{{"
 
 
 def decode_payload(value: Column) -> Column:
@@ -19,22 +25,13 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
-def _strict_json(text: Column) -> tuple[Column, Column]:
-    """(parsed variant or NULL, trimmed text) of one strict JSON value.
+def strict_json(text: Column) -> Column:
+    """The parsed variant of one strict JSON value, else NULL.
 
-    ``try_parse_json`` rejects single quotes, bare NaN and truncated text; it stops
-    after the first value, so the trimmed text must also end where that value
-    ends: a closing brace, bracket or quote, or a literal without inner spaces.
+    ``try_parse_json`` rejects single quotes, bare NaN and truncated text, but it
+    stops after the first value, so the text must also end where that value ends.
     """
-    trimmed = F.btrim(text, F.lit(_JSON_WS))
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    whole = (F.when(first == "{", last == "}")
-             .when(first == "[", last == "]")
-             .when(first == '"', last == '"')
-             .otherwise(~trimmed.rlike(r"\s")))
-    parsed = F.try_parse_json(text)
-    return F.when(whole, parsed), trimmed
+    return F.when(text.rlike(_WHOLE_VALUE), F.try_parse_json(text))
 
 
 def rejection_reason(value: Column) -> Column:
@@ -42,20 +39,24 @@ def rejection_reason(value: Column) -> Column:
 
     Checked in order: NULL value, invalid UTF-8, not strict JSON (empty,
     truncated, single-quoted, bare NaN, trailing text), the JSON value ``null``.
-    Any other JSON value is accepted; there is no schema check.
+    Any other JSON value is accepted; there is no schema check.  The payload is
+    parsed once: the ``null`` test reads the text, not the parsed value.
     """
     text = value.cast("string")
-    parsed, _ = _strict_json(text)
     return (F.when(value.isNull(), F.lit(NULL_PAYLOAD))
             .when(~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
-            .when(parsed.isNull(), F.lit(INVALID_JSON))
-            .when(F.is_variant_null(parsed), F.lit(JSON_NULL)))
+            .when(strict_json(text).isNull(), F.lit(INVALID_JSON))
+            .when(text.rlike(_NULL_VALUE), F.lit(JSON_NULL)))
+
+
+def mark_rejections(df: DataFrame, value: str = "value", reason: str = "reason") -> DataFrame:
+    """``df`` with the rejection ``reason`` of its ``value`` column."""
+    return df.withColumn(reason, rejection_reason(F.col(value)))
 
 
 def is_json_object(value: Column) -> Column:
     """True when an accepted value's JSON is an object (it starts with a brace)."""
-    trimmed = F.btrim(value.cast("string"), F.lit(_JSON_WS))
-    return F.substring(trimmed, 1, 1) == "{"
+    return value.cast("string").rlike(_OBJECT_START)
 
 
 def options_to_json(option: Column) -> Column:

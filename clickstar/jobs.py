@@ -10,6 +10,7 @@ stream write below the session's shared folder and return what they stored.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +27,34 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the cluster has cores.
+
+    Parsing JSON payloads is the costly per-row work; a small export stored as
+    one row group would otherwise be parsed by one task.  Inputs large enough to
+    split on their own are left as they are, so large jobs pay no extra shuffle.
+    The row count observed after the shuffle keeps Catalyst from pushing the
+    parsing filters back below it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores).observe(f"spread_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))
+
+
 def view_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
-    return read_records(spark, table_path(tables_dir, "view_messages"))
+    return spread(read_records(spark, table_path(tables_dir, "view_messages")))
 
 
 def source_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
-    return read_records(spark, table_path(tables_dir, "source_records"))
+    return spread(read_records(spark, table_path(tables_dir, "source_records")))
 
 
 def landed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
-    return read_landed_events(spark, table_path(tables_dir, "landed_events"))
+    return spread(read_landed_events(spark, table_path(tables_dir, "landed_events")))
 
 
 def warehouse(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

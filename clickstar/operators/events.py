@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.payload import decode_payload as _decode
-from clickstar.functions.payload import is_json_object, options_to_json, rejection_reason
+from clickstar.functions.payload import is_json_object, mark_rejections, options_to_json
 from clickstar.functions.time import epoch_to_timestamp
 from clickstar.schema import CURATED_COLUMNS, NORMALIZED_COLUMNS, RAW_EVENT_SCHEMA, RAW_FIELDS, RECORD_COLUMNS
 
@@ -67,8 +67,7 @@ def curated_events(records: DataFrame, keep: list[str] | tuple[str, ...] = ()) -
 
 def validate_messages(records: DataFrame) -> DataFrame:
     """One row per distinct record position with ``accepted`` and its ``reason``."""
-    return (records.select("topic", "partition", "offset", rejection_reason(F.col("value")).alias("reason"))
-            .dropDuplicates(_RECORD_POSITION)
+    return (mark_rejections(records.dropDuplicates(_RECORD_POSITION).select("topic", "partition", "offset", "value"))
             .select("partition", "offset", F.col("reason").isNull().alias("accepted"), "reason"))
 
 
@@ -77,7 +76,7 @@ def split_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Every row lands in exactly one side, so the two counts add up to the input.
     """
-    marked = records.withColumn("reason", rejection_reason(F.col("value")))
+    marked = mark_rejections(records)
     return (marked.filter(F.col("reason").isNull()).drop("reason"),
             marked.filter(F.col("reason").isNotNull()))
 
@@ -109,7 +108,9 @@ def redelivery_report(records: DataFrame) -> DataFrame:
 
 def accepted_object_records(records: DataFrame) -> DataFrame:
     """Record rows whose payload is strict JSON and an object."""
-    return records.filter(rejection_reason(F.col("value")).isNull() & is_json_object(F.col("value")))
+    return (mark_rejections(records, reason="_reason")
+            .filter(F.col("_reason").isNull() & is_json_object(F.col("value")))
+            .drop("_reason"))
 
 
 def clean_views(records: DataFrame, keep_position: bool = False) -> DataFrame:

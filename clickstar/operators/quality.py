@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.keys import surrogate_key, view_id_source, positive_hash
-from clickstar.functions.payload import is_json_object, rejection_reason
+from clickstar.functions.payload import is_json_object, mark_rejections
 from clickstar.schema import RAW_FIELDS
 from clickstar.operators.star import with_star_keys
 
@@ -16,9 +16,8 @@ _BLANK = r"^\s*$"
 
 def quarantine_stats(records: DataFrame) -> DataFrame:
     """Rejected distinct records per (record hour, reason) and their share of the hour."""
-    marked = (records.dropDuplicates(_POSITION)
-              .select(F.date_trunc("hour", "timestamp").alias("hour"),
-                      rejection_reason(F.col("value")).alias("reason")))
+    marked = (mark_rejections(records.dropDuplicates(_POSITION))
+              .select(F.date_trunc("hour", "timestamp").alias("hour"), "reason"))
     counts = marked.groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("rejected"))
     total = F.sum("rejected").over(Window.partitionBy("hour"))
     return (counts.withColumn("share", F.col("rejected") / total)
@@ -27,8 +26,8 @@ def quarantine_stats(records: DataFrame) -> DataFrame:
 
 
 def _accepted_objects(records: DataFrame) -> DataFrame:
-    return (records.dropDuplicates(_POSITION)
-            .filter(rejection_reason(F.col("value")).isNull() & is_json_object(F.col("value")))
+    return (mark_rejections(records.dropDuplicates(_POSITION))
+            .filter(F.col("reason").isNull() & is_json_object(F.col("value")))
             .select(F.col("value").cast("string").alias("payload")))
 
 
