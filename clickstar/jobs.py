@@ -213,7 +213,8 @@ def dim_date_job(spark, tables_dir):
 
 def star_schema_job(spark, tables_dir):
     """Row counts and orphan facts of the star built from the whole topic export."""
-    return star.star_report(batch_star(spark, tables_dir))
+    session.shared_dir(spark)
+    return star.star_report(star.build_star(curated(spark, tables_dir), materialize=True))
 
 
 def non_null_keys_job(spark, tables_dir):

@@ -110,9 +110,17 @@ BUILDERS = {
 }
 
 
-def build_star(curated: DataFrame, null_preserving: bool = False) -> dict[str, DataFrame]:
-    """All six tables of a batch, keyed by table name in write order."""
+def build_star(curated: DataFrame, null_preserving: bool = False,
+               materialize: bool = False) -> dict[str, DataFrame]:
+    """All six tables of a batch, keyed by table name in write order.
+
+    With ``materialize`` the keyed batch is checkpointed to the shared folder
+    first, so plans that use several tables (reports, loads) parse the input
+    once instead of once per table.
+    """
     keyed = with_star_keys(curated, null_preserving)
+    if materialize:
+        keyed = keyed.checkpoint()
     return {name: BUILDERS[name](keyed) for name in STAR_TABLES}
 
 
