@@ -74,21 +74,38 @@ def warehouse_daily_views(facts: DataFrame) -> DataFrame:
                  F.countDistinct(real_user).alias("users")))
 
 
-def dim_user_history(views: DataFrame) -> DataFrame:
+# Width of the ordered-work buckets of the email history, in seconds.
+HISTORY_BUCKET_SECONDS = 86400
+
+
+def dim_user_history(views: DataFrame, bucket_seconds: int = HISTORY_BUCKET_SECONDS) -> DataFrame:
     """Validity periods of each signed-in user's (normalised) email address.
 
     Rows are ordered per user by time, then email; each maximal run of one email
-    is a period, and the next period's start closes it.
+    is a period, and the next period's start closes it.  Changes are found per
+    (user, day) and at the borders between a user's consecutive days, so a very
+    active user is spread over many tasks; only the change points, one per
+    period, are then ordered per user.
     """
     rows = (views.filter(F.col("event_time").isNotNull() & F.col("email_address").isNotNull()
                          & signed_in(F.col("user_id_db")))
             .select(surrogate_key(F.col("user_id_db")).alias("user_id"),
                     F.lower(F.regexp_replace("email_address", r"^\s+|\s+$", "")).alias("email_address"),
-                    "event_time"))
-    order = Window.partitionBy("user_id").orderBy("event_time", "email_address")
-    starts = (rows.withColumn("_prev", F.lag("email_address").over(order))
-              .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("email_address")))
-              .select("user_id", "email_address", F.col("event_time").alias("valid_from")))
+                    "event_time")
+            .withColumn("_bucket", F.floor(F.unix_micros("event_time") / F.lit(bucket_seconds * 1000000))))
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("event_time", "email_address")
+    inner = (rows.withColumn("_prev", F.lag("email_address").over(in_bucket))
+             .filter(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("email_address")))
+             .select("user_id", "email_address", F.col("event_time").alias("valid_from")))
+    order = F.struct("event_time", "email_address")
+    ends = rows.groupBy("user_id", "_bucket").agg(F.min(order).alias("_head"), F.max(order).alias("_tail"))
+    by_user = Window.partitionBy("user_id").orderBy("_bucket")
+    border = (ends.withColumn("_prev_tail", F.lag("_tail").over(by_user))
+              .filter(F.col("_prev_tail").isNull()
+                      | (F.col("_prev_tail.email_address") != F.col("_head.email_address")))
+              .select("user_id", F.col("_head.email_address").alias("email_address"),
+                      F.col("_head.event_time").alias("valid_from")))
+    starts = inner.unionByName(border)
     nxt = Window.partitionBy("user_id").orderBy("valid_from", "email_address")
     return (starts.withColumn("valid_to", F.lead("valid_from").over(nxt))
             .withColumn("is_current", F.lead(F.lit(1)).over(nxt).isNull())

@@ -237,3 +237,27 @@ def test_user_history_periods(spark):
     assert [(r.user_id, r.email_address, r.is_current) for r in got] == [
         (5, "a@x", False), (5, "b@x", False), (5, "a@x", True)]
     assert got[0].valid_to == got[1].valid_from and got[2].valid_to is None
+
+
+def test_user_history_against_brute_force(spark, sf01, views):
+    v = views[views["event_time"].notna() & views["email_address"].map(nn)
+              & views["user_id_db"].map(lambda u: not reference.blank(u if nn(u) else None))].copy()
+    v["uid"] = v["user_id_db"].map(key)
+    v["email"] = v["email_address"].map(lambda e: e.strip(" \t\n\r\f\x0b").lower())
+    want = set()
+    for uid, g in v.groupby("uid"):
+        g = g.sort_values(["event_time", "email"], key=lambda c: c.map(lambda x: x.encode()) if c.name == "email" else c)
+        prev, starts = None, []
+        for t, e in zip(g["event_time"], g["email"]):
+            if e != prev:
+                starts.append((t, e))
+            prev = e
+        for i, (t, e) in enumerate(starts):
+            nxt = starts[i + 1][0] if i + 1 < len(starts) else None
+            want.add((uid, e, t, nxt, nxt is None))
+    clean = jobs.clean(spark, sf01)
+    for bucket in (warehouse.HISTORY_BUCKET_SECONDS, 3600):
+        got = {(r.user_id, r.email_address, pd.Timestamp(r.valid_from),
+                None if r.valid_to is None else pd.Timestamp(r.valid_to), r.is_current)
+               for r in warehouse.dim_user_history(clean, bucket_seconds=bucket).collect()}
+        assert got == want
