@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 
 from clickstar import session
 from clickstar.functions import keys, payload, time as timefn
-from clickstar.operators import events, star
-from clickstar.schema import RAW_EVENT_SCHEMA, RAW_FIELDS
+from clickstar.functions.agents import browser_family, device_type, operating_system
+from clickstar.operators import events, graph, learning, quality, sessions, sketches, star, traffic
+from clickstar.operators import warehouse as wh
+from clickstar.plans import loads
+from clickstar.schema import FACT_VIEW_COLUMNS, RAW_EVENT_SCHEMA, RAW_FIELDS, RECORD_SCHEMA, STAR_TABLES
+from clickstar.sources.jdbc import JdbcTarget
 from clickstar.sources.landed import read_landed_events
-from clickstar.sources.topics import read_records
+from clickstar.sources.sinks import JdbcStarSink, ParquetStarSink, write_topic
+from clickstar.sources.topics import LOCAL_TOPIC, read_record_stream, read_records
+from clickstar.streaming import relay, star_stream, windows
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -176,15 +182,11 @@ def encode_payload_job(spark, tables_dir):
     return df.select(
         "id",
         payload.encode_payload(F.col("_id"), types["_id"]).alias("id_bytes"),
-        payload.encode_payload(event, event_struct_type()).alias("event_bytes"),
+        payload.encode_payload(event, RAW_EVENT_SCHEMA).alias("event_bytes"),
         payload.encode_payload(ts, types["time_stamp"]).alias("time_bytes"),
     )
 
 
-def event_struct_type():
-    return RAW_EVENT_SCHEMA
-
-
 # --- the star -----------------------------------------------------------------
 
 def fact_view_job(spark, tables_dir):
@@ -233,8 +235,6 @@ def dim_device_new_keys_job(spark, tables_dir):
 
 # --- traffic analytics over clean views ---------------------------------------
 
-from clickstar.operators import quality, traffic, warehouse as wh  # noqa: E402
-
 
 def daily_product_views_job(spark, tables_dir):
     return traffic.daily_product_views(clean(spark, tables_dir))
@@ -345,13 +345,11 @@ def local_time_offset_job(spark, tables_dir):
 
 
 def browser_family_job(spark, tables_dir):
-    from clickstar.functions.agents import browser_family
     agents = landed_events(spark, tables_dir).select("user_agent").distinct()
     return agents.select("user_agent", browser_family(F.col("user_agent")).alias("browser_family"))
 
 
 def device_profile_job(spark, tables_dir):
-    from clickstar.functions.agents import device_type, operating_system
     devices = warehouse(spark, tables_dir, "devices").select(
         "device_id", "raw_device_id", "resolution", "user_agent").distinct()
     return devices.select("device_id", "raw_device_id", "resolution", "user_agent",
@@ -394,8 +392,6 @@ def dim_user_history_job(spark, tables_dir):
 
 # --- sessions, sketches, graphs and learning -----------------------------------
 
-from clickstar.operators import graph, learning, sessions, sketches  # noqa: E402
-
 
 def clean_with_position(spark, tables_dir):
     return events.clean_views(view_messages(spark, tables_dir), keep_position=True)
@@ -447,7 +443,13 @@ def navigation_pagerank_job(spark, tables_dir):
     return graph.navigation_pagerank(clean(spark, tables_dir))
 
 
+def session_features_job(spark, tables_dir):
+    """Length, views, products, event kinds, stage shares and bot flag of every session."""
+    return learning.session_features(clean(spark, tables_dir))
+
+
 def session_clusters_job(spark, tables_dir):
+    session.shared_dir(spark)
     return learning.session_clusters(clean(spark, tables_dir))
 
 
@@ -460,12 +462,6 @@ def product_recommendations_job(spark, tables_dir):
 # These jobs write below the session's shared folder (a new folder per run) and
 # return what they stored, read back.
 
-from clickstar.plans import loads  # noqa: E402
-from clickstar.sources.jdbc import JdbcTarget  # noqa: E402
-from clickstar.sources.sinks import JdbcStarSink, ParquetStarSink, write_topic  # noqa: E402
-from clickstar.sources.topics import LOCAL_TOPIC, read_record_stream  # noqa: E402
-from clickstar.streaming import relay, star_stream, windows  # noqa: E402
-
 
 def _parquet_sink(spark, purpose):
     return ParquetStarSink(session.new_work_dir(spark, purpose))
@@ -504,7 +500,6 @@ def star_files_export_job(spark, tables_dir):
     records = view_messages(spark, tables_dir)
     loads.star_batch_load(records, sink, batch_id=0)
     loads.star_batch_load(records, sink, batch_id=0)
-    from clickstar.schema import STAR_TABLES
     parts = [sink.read(spark, t).groupBy().agg(F.count(F.lit(1)).alias("rows_stored"))
              .select(F.lit(t).alias("table_name"), "rows_stored") for t in STAR_TABLES]
     out = parts[0]
@@ -531,13 +526,11 @@ def star_load_new_keys_job(spark, tables_dir):
 
 def jdbc_append_job(spark, tables_dir):
     """Append the facts to an in-process Derby table over JDBC and read them back."""
-    import uuid
     target = JdbcTarget(url=f"jdbc:derby:memory:clickstar_{uuid.uuid4().hex[:8]};create=true",
                         driver="org.apache.derby.jdbc.EmbeddedDriver")
     sink = JdbcStarSink(target)
     sink.write("fact_view", fact_view_job(spark, tables_dir), 0)
     stored = sink.read(spark, "fact_view")
-    from clickstar.schema import FACT_VIEW_COLUMNS
     types = dict(fact_view_job(spark, tables_dir).dtypes)
     return stored.select(*[F.col(c.upper()).cast(types[c]).alias(c) for c in FACT_VIEW_COLUMNS])
 
@@ -570,7 +563,6 @@ def kafka_source_job(spark, tables_dir):
              .option("path", f"{work}/records").option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    from clickstar.schema import RECORD_SCHEMA
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{work}/records")
 
 

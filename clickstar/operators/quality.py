@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.functions.keys import surrogate_key, view_id_source, positive_hash
+from clickstar.functions.keys import positive_hash, surrogate_key, view_id_source
 from clickstar.functions.payload import is_json_object, mark_rejections
 from clickstar.schema import RAW_FIELDS
-from clickstar.operators.star import with_star_keys
 
 _POSITION = ["topic", "partition", "offset"]
 _BLANK = r"^\s*$"
@@ -132,5 +131,4 @@ def relay_dead_letters(records: DataFrame) -> DataFrame:
 
 
 __all__ = ["field_type_drift", "key_collisions", "late_arrivals", "null_key_audit", "quarantine_stats",
-           "relay_dead_letters", "time_unit_anomalies", "unknown_fields", "view_id_collisions",
-           "with_star_keys"]
+           "relay_dead_letters", "time_unit_anomalies", "unknown_fields", "view_id_collisions"]

@@ -24,7 +24,9 @@ _NEEDED = ["original_id", "event_time", "product_id", "store_id", "user_id_db",
 
 def with_star_keys(curated: DataFrame, null_preserving: bool = False) -> DataFrame:
     """The columns the star needs plus every key, computed once per row."""
-    k = lambda c: surrogate_key(F.col(c), null_preserving)
+    def k(c: str) -> Column:
+        return surrogate_key(F.col(c), null_preserving)
+
     return curated.select(
         *_NEEDED,
         k("product_id").alias("_product_key"),
