@@ -68,6 +68,11 @@ def warehouse(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, f"warehouse_{name}"))
 
 
+def empty_like(df: DataFrame) -> DataFrame:
+    """An empty DataFrame with the schema of ``df``."""
+    return df.sparkSession.createDataFrame([], df.schema)
+
+
 def curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.curated_events(view_messages(spark, tables_dir))
 
@@ -471,21 +476,21 @@ def star_batch_load_job(spark, tables_dir):
     """Backfill the star from the whole local-topic export; return the stored facts."""
     sink = _parquet_sink(spark, "star_batch_load")
     written = loads.star_batch_load(view_messages(spark, tables_dir), sink)
-    return sink.read(spark, "fact_view") if written else batch_star(spark, tables_dir)["fact_view"].limit(0)
+    return sink.read(spark, "fact_view") if written else empty_like(batch_star(spark, tables_dir)["fact_view"])
 
 
 def validated_star_load_job(spark, tables_dir):
     """Quarantine unusable records, load the rest; return the stored facts."""
     sink = _parquet_sink(spark, "validated_star_load")
     written, _ = loads.validated_star_load(view_messages(spark, tables_dir), sink, sink.path("quarantine"))
-    return sink.read(spark, "fact_view") if written else batch_star(spark, tables_dir)["fact_view"].limit(0)
+    return sink.read(spark, "fact_view") if written else empty_like(batch_star(spark, tables_dir)["fact_view"])
 
 
 def landed_events_star_load_job(spark, tables_dir):
     """Load typed landed events through the star; return the stored facts."""
     sink = _parquet_sink(spark, "landed_star_load")
     written = loads.landed_star_load(landed_events(spark, tables_dir), sink)
-    return sink.read(spark, "fact_view") if written else batch_star(spark, tables_dir)["fact_view"].limit(0)
+    return sink.read(spark, "fact_view") if written else empty_like(batch_star(spark, tables_dir)["fact_view"])
 
 
 def star_load_job(spark, tables_dir):
@@ -514,7 +519,7 @@ def star_load_new_keys_job(spark, tables_dir):
     sink = ParquetStarSink(work)
     stored_users = warehouse(spark, tables_dir, "users")
     stored_devices = warehouse(spark, tables_dir, "devices")
-    empty = {t: batch_star(spark, tables_dir)[t].limit(0) for t in ("dim_product", "dim_store", "dim_date")}
+    empty = {t: empty_like(batch_star(spark, tables_dir)[t]) for t in ("dim_product", "dim_store", "dim_date")}
     stored = {
         "dim_user": loads.stored_dimension(sink, stored_users, "dim_user"),
         "dim_device": loads.stored_dimension(sink, stored_devices, "dim_device"),

@@ -34,10 +34,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         jumped = (step.join(hop, step["label"] == hop["_via"], "left")
                   .select("node", F.least("label", F.coalesce("_hop", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
+        unchanged = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
+                     .filter(F.col("label") != F.col("_old")).isEmpty())
         labels = jumped
-        if changed == 0:
+        if unchanged:
             break
     return labels
 
