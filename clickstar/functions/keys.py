@@ -56,6 +56,11 @@ def view_id_source(original_id: Column, ip: Column, event_time: Column) -> Colum
     return F.coalesce(original_id, F.concat_ws("-", ip, event_time.cast("string")))
 
 
-def view_id(original_id: Column, ip: Column, event_time: Column) -> Column:
-    """31-bit view id of an event; numeric ids are hashed too, never parsed."""
-    return positive_hash(view_id_source(original_id, ip, event_time))
+def view_id(original_id: Column, ip: Column, event_time: Column, wide: bool = False) -> Column:
+    """31-bit view id of an event; numeric ids are hashed too, never parsed.
+
+    About n^2 / 2^32 pairs of n events share a 31-bit id.  ``wide=True`` gives a
+    64-bit ``xxhash64`` id instead, for tables that need ids that rarely clash.
+    """
+    source = view_id_source(original_id, ip, event_time)
+    return F.xxhash64(source) if wide else positive_hash(source)

@@ -173,3 +173,13 @@ def test_lenient_int_never_raises_under_ansi(spark, ansi):
     got = [r.k for r in df.select(keys.surrogate_key(F.col("t")).alias("k")).collect()]
     assert got == [reference.surrogate_key(t) for t in texts]
     assert not any(isinstance(v, float) and math.isnan(v) for v in got)
+
+
+def test_wide_view_id(spark, sf01):
+    from clickstar import jobs
+    cur = jobs.curated(spark, sf01)
+    ids = cur.select(keys.view_id(F.col("original_id"), F.col("ip"), F.col("event_time"), wide=True).alias("v"),
+                     keys.view_id_source(F.col("original_id"), F.col("ip"), F.col("event_time")).alias("s"))
+    assert dict(ids.dtypes)["v"] == "bigint"
+    assert ids.select("s").distinct().count() == ids.select("s", "v").distinct().count() == \
+        ids.select("v").distinct().count()
