@@ -289,6 +289,16 @@ def collection_funnel_job(spark, tables_dir):
     return traffic.collection_funnel(clean(spark, tables_dir))
 
 
+def store_conversion_job(spark, tables_dir):
+    """Detail-to-checkout device conversion per store and day."""
+    return traffic.store_conversion(clean(spark, tables_dir))
+
+
+def device_type_daily_views_job(spark, tables_dir):
+    """Daily views and devices per device type."""
+    return traffic.device_type_daily_views(clean(spark, tables_dir))
+
+
 def store_moving_average_job(spark, tables_dir):
     return traffic.store_moving_average(clean(spark, tables_dir))
 

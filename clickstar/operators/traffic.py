@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.functions.agents import browser_family, is_bot
+from clickstar.functions.agents import browser_family, device_type, is_bot
 from clickstar.functions.keys import surrogate_key
 from clickstar.functions.urls import referrer_host
 
@@ -140,6 +140,31 @@ def collection_funnel(views: DataFrame) -> DataFrame:
         *[F.sum(F.coalesce(F.col(name), F.lit(0))).cast("bigint").alias(name) for name, _ in FUNNEL_STAGES])
 
 
+def store_conversion(views: DataFrame) -> DataFrame:
+    """Per store and day: devices viewing a product detail, devices reaching checkout, and their ratio.
+
+    One pre-aggregation to (day, store, device) with a flag per stage keeps a
+    busy device from fanning out; ``conversion`` is NULL for a day without
+    detail views.
+    """
+    per_device = (timed(views).filter(F.col("device_id").isNotNull() & F.col("store_id").isNotNull())
+                  .groupBy("event_date", surrogate_key(F.col("store_id")).alias("store_id"), "device_id")
+                  .agg(F.max((F.col("collection") == "product_detail_view").cast("int")).alias("_detail"),
+                       F.max((F.col("collection") == "checkout_view").cast("int")).alias("_checkout")))
+    out = per_device.groupBy("event_date", "store_id").agg(
+        F.sum(F.coalesce("_detail", F.lit(0))).cast("bigint").alias("detail_devices"),
+        F.sum(F.coalesce("_checkout", F.lit(0))).cast("bigint").alias("checkout_devices"))
+    return out.withColumn("conversion", F.when(F.col("detail_devices") > 0,
+                                               F.col("checkout_devices") / F.col("detail_devices")))
+
+
+def device_type_daily_views(views: DataFrame) -> DataFrame:
+    """Views and devices per UTC day and device type (bot, tablet, mobile, desktop)."""
+    return (timed(views)
+            .groupBy("event_date", device_type(F.col("user_agent"), F.col("resolution")).alias("device_type"))
+            .agg(F.count(F.lit(1)).alias("views"), _devices()))
+
+
 def store_moving_average(views: DataFrame, days: int = 7) -> DataFrame:
     """Daily store views with the trailing ``days``-day average (missing days count 0)."""
     daily = daily_store_views(views).select("store_id", "event_date", "views")

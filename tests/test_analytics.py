@@ -261,3 +261,20 @@ def test_user_history_against_brute_force(spark, sf01, views):
                 None if r.valid_to is None else pd.Timestamp(r.valid_to), r.is_current)
                for r in warehouse.dim_user_history(clean, bucket_seconds=bucket).collect()}
         assert got == want
+
+
+def test_store_conversion_and_device_types(spark, sf01, views):
+    v = timed_rows(views)
+    v = v[v["device_id"].map(nn) & v["store_id"].map(nn)].copy()
+    v["store"] = v["store_id"].map(key)
+    got = {(r.event_date, r.store_id): r for r in jobs.store_conversion_job(spark, sf01).collect()}
+    assert len(got) == v.groupby(["event_date", "store"]).ngroups
+    for (day, store), g in v.groupby(["event_date", "store"]):
+        detail = g[g["collection"] == "product_detail_view"]["device_id"].nunique()
+        checkout = g[g["collection"] == "checkout_view"]["device_id"].nunique()
+        r = got[(day, store)]
+        assert (r.detail_devices, r.checkout_devices) == (detail, checkout)
+        assert r.conversion == (checkout / detail if detail else None)
+    types = jobs.device_type_daily_views_job(spark, sf01).toPandas()
+    assert types["views"].sum() == len(timed_rows(views))
+    assert set(types["device_type"].dropna()) <= {"bot", "tablet", "mobile", "desktop"}

@@ -106,3 +106,19 @@ def test_surrogate_key_job_covers_all_ids(spark, sf01):
         texts |= set(landed[c].where(landed[c].notna(), None))
     assert set(got) == texts
     assert all(got[t] == reference.surrogate_key(t) for t in texts)
+
+
+def test_star_is_the_same_with_ansi_off(spark, odd):
+    def snapshot():
+        return [sorted(tuple("" if v is None else v for v in r) for r in df.collect())
+                for df in (jobs.fact_view_job(spark, odd), jobs.dim_user_job(spark, odd),
+                           jobs.dim_device_job(spark, odd), jobs.dim_date_job(spark, odd))]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        on = snapshot()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        off = snapshot()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert on == off
