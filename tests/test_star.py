@@ -110,7 +110,7 @@ def test_surrogate_key_job_covers_all_ids(spark, sf01):
 
 def test_star_is_the_same_with_ansi_off(spark, odd):
     def snapshot():
-        return [sorted(tuple("" if v is None else v for v in r) for r in df.collect())
+        return [sorted((tuple(r) for r in df.collect()), key=repr)
                 for df in (jobs.fact_view_job(spark, odd), jobs.dim_user_job(spark, odd),
                            jobs.dim_device_job(spark, odd), jobs.dim_date_job(spark, odd))]
     before = spark.conf.get("spark.sql.ansi.enabled")
