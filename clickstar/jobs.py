@@ -299,6 +299,11 @@ def device_type_daily_views_job(spark, tables_dir):
     return traffic.device_type_daily_views(clean(spark, tables_dir))
 
 
+def browser_os_daily_views_job(spark, tables_dir):
+    """Daily views and devices per browser family and operating system."""
+    return traffic.browser_os_daily_views(clean(spark, tables_dir))
+
+
 def store_moving_average_job(spark, tables_dir):
     return traffic.store_moving_average(clean(spark, tables_dir))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.functions.agents import browser_family, device_type, is_bot
+from clickstar.functions.agents import browser_family, device_type, is_bot, operating_system
 from clickstar.functions.keys import surrogate_key
 from clickstar.functions.urls import referrer_host
 
@@ -165,6 +165,14 @@ def device_type_daily_views(views: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views"), _devices()))
 
 
+def browser_os_daily_views(views: DataFrame) -> DataFrame:
+    """Views and devices per UTC day, browser family and operating system."""
+    return (timed(views)
+            .groupBy("event_date", browser_family(F.col("user_agent")).alias("browser_family"),
+                     operating_system(F.col("user_agent")).alias("os"))
+            .agg(F.count(F.lit(1)).alias("views"), _devices()))
+
+
 def store_moving_average(views: DataFrame, days: int = 7) -> DataFrame:
     """Daily store views with the trailing ``days``-day average (missing days count 0)."""
     daily = daily_store_views(views).select("store_id", "event_date", "views")

@@ -278,3 +278,12 @@ def test_store_conversion_and_device_types(spark, sf01, views):
     types = jobs.device_type_daily_views_job(spark, sf01).toPandas()
     assert types["views"].sum() == len(timed_rows(views))
     assert set(types["device_type"].dropna()) <= {"bot", "tablet", "mobile", "desktop"}
+
+
+def test_browser_os_daily_views(spark, sf01, views):
+    got = jobs.browser_os_daily_views_job(spark, sf01).toPandas()
+    by_browser = jobs.browser_daily_views_job(spark, sf01).toPandas()
+    assert got["views"].sum() == by_browser["views"].sum() == len(timed_rows(views))
+    merged = got.groupby(["event_date", got["browser_family"].fillna("")])["views"].sum()
+    base = by_browser.set_index(["event_date", by_browser["browser_family"].fillna("")])["views"]
+    assert merged.sort_index().tolist() == base.sort_index().tolist()

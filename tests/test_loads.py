@@ -151,3 +151,20 @@ def test_relay_skips_undecodable(spark, sf01):
     assert multiset(got.select("value")) == multiset(relayed.select("value"))
     assert dead == src.filter(~(F.col("value").isNotNull() & F.is_valid_utf8(F.col("value").cast("string")))) \
         .select("partition", "offset").distinct().count()
+
+
+def test_stream_into_jdbc_appends_per_batch(spark, sf01):
+    work = tempfile.mkdtemp()
+    recs = jobs.view_messages(spark, sf01)
+    recs.repartition(3, "partition").write.parquet(f"{work}/topic")
+    target = JdbcTarget(url=f"jdbc:derby:memory:s{uuid.uuid4().hex[:8]};create=true",
+                        driver="org.apache.derby.jdbc.EmbeddedDriver")
+    sink = JdbcStarSink(target)
+    stream = read_record_stream(spark, f"{work}/topic", max_files_per_trigger=1)
+    star_stream.start_star_stream(stream, sink, f"{work}/cp", trigger_interval=None).awaitTermination()
+    stored = sink.read(spark, "fact_view")
+    assert stored.count() == recs.count()
+    stores = sink.read(spark, "dim_store")
+    once = jobs.dim_store_job(spark, sf01).count()
+    assert once < stores.count() <= 3 * once
+    assert stores.select("STORE_ID").distinct().count() == once
