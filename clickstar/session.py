@@ -10,8 +10,14 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Read all times in UTC: dates, hours and fallback view ids depend on it."""
+    """Session settings the jobs rely on.
+
+    All times are read in UTC: dates, hours and fallback view ids depend on it.
+    Strict JSON allows repeated keys in an object (the last one wins), so the
+    JSON validator must accept them too.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

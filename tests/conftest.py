@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from clickstar.session import configure
+
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
@@ -23,6 +25,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    configure(session)
     yield session
 
 

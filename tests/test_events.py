@@ -33,7 +33,7 @@ def test_validation_matches_strict_json(spark, scale):
 def test_validation_edge_cases(spark):
     payloads = [None, b"\xc3\x28", "", "   ", '{"a":', "{'a':1}", '{"a":NaN}', "null", " null ", "7", "[1]",
                 '"text"', '{"a":1} x', "true false", '{"a":1}', '{"a":1}\u2028', ' [1] ',
-                '{"a":1}}', '{} {}', '[1]]', '{"a":"}"}', '{"a":"\\\"}"}', '[[1],[2]]', '{"a":[{"b":"["}]}']
+                '{"a":1}}', '{} {}', '[1]]', '{"a":"}"}', '{"a":"\\\"}"}', '[[1],[2]]', '{"a":[{"b":"["}]}', '{"a":1,"a":null}']
     reasons = [r.reason for r in events.validate_messages(records_of(spark, payloads)).orderBy("offset").collect()]
     assert reasons == [reference.rejection_reason(p if p is None or isinstance(p, bytes) else p.encode())
                        for p in payloads]
