@@ -389,7 +389,10 @@ def device_dim_compaction_job(spark, tables_dir):
 
 
 def fact_replay_dedup_job(spark, tables_dir):
-    return wh.fact_replay_dedup(warehouse(spark, tables_dir, "views"))
+    """Rewrite the stored facts without replayed duplicates; return the new table."""
+    target = session.new_work_dir(spark, "fact_view_dedup")
+    loads.rewrite_without_duplicates(warehouse(spark, tables_dir, "views"), target)
+    return spark.read.parquet(target)
 
 
 def fact_orphans_job(spark, tables_dir):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.payload import encode_payload
 from clickstar.operators import events, star
 from clickstar.schema import DIMENSION_KEYS, RAW_EVENT_SCHEMA, RAW_FIELDS, STAR_TABLES
+from clickstar.sources.sinks import replace_batch
 
 log = logging.getLogger("clickstar.loads")
 
@@ -87,7 +88,7 @@ def validated_star_load(records: DataFrame, sink, quarantine_path: str,
     accepted, rejected = events.split_messages(records)
     quarantined = write_counted(
         rejected.select("partition", "offset", "timestamp", "value", "reason"),
-        lambda d: d.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={int(batch_id)}"),
+        lambda d: replace_batch(d, quarantine_path, batch_id),
         "quarantine")
     return load_star_batch(events.curated_events(accepted), batch_id, sink), quarantined
 
@@ -109,6 +110,16 @@ def stored_dimension(sink, initial: DataFrame, table: str):
     return rows
 
 
+def rewrite_without_duplicates(facts: DataFrame, target: str) -> int:
+    """Write one row per distinct fact row as a new table at ``target``; return its rows.
+
+    The new table is written beside the old one (the write fails if ``target``
+    exists), so readers switch to it once it is complete and nothing is lost if
+    the job stops half-way.
+    """
+    return write_counted(facts.distinct(), lambda d: d.write.mode("errorifexists").parquet(target), "dedup")
+
+
 def publish_records(events_df: DataFrame, topic: str, write) -> DataFrame:
     """Keyed records of events: key is the device id's UTF-8 bytes, value the event as JSON bytes.
 

@@ -11,11 +11,22 @@ from clickstar.sources.jdbc import JdbcTarget
 from clickstar.sources.topics import KafkaSettings, sink_options
 
 
+def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch as partition ``batch_id=N`` of the table at ``path``.
+
+    Dynamic partition overwrite replaces only that batch's partition, so a
+    replayed or rerun batch never duplicates rows and other batches stay.
+    """
+    (df.withColumn("batch_id", F.lit(int(batch_id)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
 class ParquetStarSink:
-    """One folder per table and one sub-folder per batch (``batch_id=N``).
+    """One Parquet table per star table, partitioned by batch id.
 
-    Writing a batch replaces that batch's folder, so a replayed or rerun batch
-    never duplicates rows; readers see the union of all batches.
+    Writing a batch replaces that batch's partition, so a replayed or rerun
+    batch never duplicates rows; readers see the union of all batches.
     """
 
     def __init__(self, root: str):
@@ -25,7 +36,7 @@ class ParquetStarSink:
         return os.path.join(self.root, table)
 
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path(table), f"batch_id={int(batch_id)}"))
+        replace_batch(df, self.path(table), batch_id)
 
     def read(self, spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame:
         df = spark.read.parquet(self.path(table))
