@@ -287,3 +287,20 @@ def test_browser_os_daily_views(spark, sf01, views):
     merged = got.groupby(["event_date", got["browser_family"].fillna("")])["views"].sum()
     base = by_browser.set_index(["event_date", by_browser["browser_family"].fillna("")])["views"]
     assert merged.sort_index().tolist() == base.sort_index().tolist()
+
+
+def test_dense_ids_are_distinct_and_dense(spark, sf01):
+    from clickstar.operators.learning import dense_ids
+    devices = jobs.clean(spark, sf01).select("device_id").filter("device_id is not null")
+    ids = dense_ids(devices.repartition(5), "device_id", "i").toPandas()
+    assert sorted(ids["i"]) == list(range(devices.distinct().count()))
+    assert ids["device_id"].is_unique
+
+
+def test_recommendations_are_unseen_products(spark, sf01, views):
+    recs = jobs.product_recommendations_job(spark, sf01).toPandas()
+    v = views[views["device_id"].map(nn) & views["product_id"].map(nn)]
+    seen = set(zip(v["device_id"], v["product_id"].map(key)))
+    assert not any((d, p) in seen for d, p in zip(recs["device_id"], recs["product_id"]))
+    assert recs.groupby("device_id")["rank"].max().max() <= 10
+    assert set(recs["device_id"]) <= set(v["device_id"])
