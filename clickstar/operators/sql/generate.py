@@ -246,3 +246,85 @@ more = {
 }
 for name, (header, body) in more.items():
     open(out + name + ".sql", "w").write(with_clean(header, body))
+
+
+SESSIONS = """, timed AS (
+    SELECT * FROM clean WHERE event_time IS NOT NULL AND device_id IS NOT NULL
+), breaks AS (
+    SELECT *, CASE WHEN lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) IS NULL
+                     OR epoch_us(event_time) - epoch_us(lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time))
+                        > 1800000000 THEN 1 ELSE 0 END AS brk
+    FROM timed
+), numbered AS (
+    SELECT *, sum(brk) OVER (PARTITION BY device_id ORDER BY event_time) AS session_index FROM breaks
+), sessions AS (
+    SELECT *, min(event_time) OVER (PARTITION BY device_id, session_index) AS session_start FROM numbered
+)"""
+
+HUMAN = """, human AS (
+    SELECT * FROM sessions
+    WHERE (device_id, session_start) NOT IN (
+        SELECT device_id, session_start FROM sessions WHERE contains(lower(user_agent), 'bot'))
+      AND product_id IS NOT NULL
+)"""
+
+session_queries = {
+    "sessionize_views": ("-- Every timed view of a device with its session start and index (30-minute gaps).\n",
+        SESSIONS + "\nSELECT device_id, original_id, event_time, session_start, CAST(session_index AS INTEGER) AS session_index\n"
+        "FROM sessions\n"),
+    "session_summary": ("-- One row per session: end, views, distinct products and whole-second duration.\n" + HEADER,
+        SESSIONS + "\nSELECT device_id, session_start, max(event_time) AS session_end, count(*) AS views,\n"
+        "       count(DISTINCT CASE WHEN product_id IS NOT NULL THEN " + surrogate_key("product_id") + " END) AS products,\n"
+        "       CAST(floor((epoch_us(max(event_time)) - epoch_us(session_start)) / 1000000) AS BIGINT) AS duration_seconds\n"
+        "FROM sessions GROUP BY device_id, session_start\n"),
+    "bounce_rate": ("-- Sessions, single-view sessions and their share per UTC day of session start.\n",
+        SESSIONS + ", per_session AS (SELECT device_id, session_start, count(*) AS views FROM sessions GROUP BY ALL)\n"
+        "SELECT CAST(session_start AS DATE) AS session_date, count(*) AS sessions,\n"
+        "       count(*) FILTER (WHERE views = 1) AS bounces, count(*) FILTER (WHERE views = 1) / count(*) AS bounce_rate\n"
+        "FROM per_session GROUP BY 1\n"),
+    "product_covisits": ("-- Product pairs seen together in at least two sessions without bot user agents.\n" + HEADER,
+        SESSIONS + HUMAN + ", sp AS (\n"
+        "    SELECT DISTINCT device_id, session_start, " + surrogate_key("product_id") + " AS product FROM human)\n"
+        "SELECT a.product AS product_a, b.product AS product_b, count(*) AS sessions\n"
+        "FROM sp a JOIN sp b ON a.device_id = b.device_id AND a.session_start = b.session_start AND a.product < b.product\n"
+        "GROUP BY 1, 2 HAVING count(*) >= 2\n"),
+    "next_product_transitions": ("-- Counts of (product, next different product) within sessions without bots.\n" + HEADER,
+        SESSIONS + HUMAN + ", keyed AS (\n"
+        "    SELECT *, " + surrogate_key("product_id") + " AS product,\n"
+        "           lag(" + surrogate_key("product_id") + ") OVER (PARTITION BY device_id, session_start\n"
+        "               ORDER BY event_time, original_id NULLS FIRST, current_url NULLS FIRST) AS prev\n"
+        "    FROM human)\n"
+        "SELECT prev AS from_product, product AS to_product, count(*) AS transitions\n"
+        "FROM keyed WHERE prev IS NOT NULL AND prev <> product GROUP BY 1, 2\n"),
+    "store_moving_average": ("-- Daily store views with the trailing seven-day average (missing days count 0).\n" + HEADER,
+        ", daily AS (\n"
+        "    SELECT " + surrogate_key("store_id") + " AS store_id, CAST(event_time AS DATE) AS event_date, count(*) AS views\n"
+        "    FROM clean WHERE event_time IS NOT NULL AND store_id IS NOT NULL GROUP BY 1, 2)\n"
+        "SELECT store_id, event_date, views,\n"
+        "       sum(views) OVER (PARTITION BY store_id ORDER BY event_date\n"
+        "                        RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7 AS avg_7d\n"
+        "FROM daily\n"),
+    "user_retention_cohorts": ("-- Active signed-in users per (week of first view, weeks since), with cohort sizes.\n" + HEADER,
+        ", weeks AS (\n"
+        "    SELECT DISTINCT " + surrogate_key("user_id_db") + " AS u, CAST(date_trunc('week', event_time) AS DATE) AS week\n"
+        "    FROM clean WHERE event_time IS NOT NULL AND " + SIGNED_IN + "\n"
+        "), cohorts AS (SELECT u, min(week) AS cohort_week FROM weeks GROUP BY u)\n"
+        "SELECT c.cohort_week, CAST((w.week - c.cohort_week) // 7 AS INTEGER) AS week_offset, count(*) AS active_users,\n"
+        "       (SELECT count(*) FROM cohorts c2 WHERE c2.cohort_week = c.cohort_week) AS cohort_size\n"
+        "FROM weeks w JOIN cohorts c USING (u) GROUP BY 1, 2\n"),
+    "dim_user_history": ("-- Validity periods of each signed-in user's normalised email address.\n" + HEADER,
+        ", rows_ AS (\n"
+        "    SELECT " + surrogate_key("user_id_db") + " AS user_id,\n"
+        "           lower(" + TRIM.format(c="email_address") + ") AS email_address, event_time\n"
+        "    FROM clean WHERE event_time IS NOT NULL AND email_address IS NOT NULL AND " + SIGNED_IN + "\n"
+        "), starts AS (\n"
+        "    SELECT user_id, email_address, event_time AS valid_from,\n"
+        "           lag(email_address) OVER (PARTITION BY user_id ORDER BY event_time, email_address) AS prev\n"
+        "    FROM rows_)\n"
+        "SELECT user_id, email_address, valid_from,\n"
+        "       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, email_address) AS valid_to,\n"
+        "       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, email_address) IS NULL AS is_current\n"
+        "FROM starts WHERE prev IS NULL OR prev <> email_address\n"),
+}
+for name, (header, body) in session_queries.items():
+    open(out + name + ".sql", "w").write(header + "WITH " + CLEAN + body)
