@@ -328,3 +328,66 @@ session_queries = {
 }
 for name, (header, body) in session_queries.items():
     open(out + name + ".sql", "w").write(header + "WITH " + CLEAN + body)
+
+
+REASON = """CASE WHEN value IS NULL THEN 'null_payload'
+                WHEN try(decode(value)) IS NULL THEN 'invalid_utf8'
+                WHEN NOT json_valid(decode(value))
+                     OR regexp_matches(regexp_replace(decode(value), '"(?:[^"\\\\]|\\\\.)*"', '', 'g'), '(NaN|Infinity)')
+                     THEN 'invalid_json'
+                WHEN json_type(decode(value)) = 'NULL' THEN 'json_null' END"""
+
+OBJECTS = """objects AS (
+    SELECT "partition", "offset", CAST(decode(value) AS JSON) AS j
+    FROM (SELECT DISTINCT topic, "partition", "offset", value FROM view_messages)
+    WHERE (""" + REASON + """) IS NULL AND json_type(decode(value)) = 'OBJECT'
+)"""
+
+FIELD_LIST = ", ".join("'" + f + "'" for f in ["_id", "time_stamp", "ip", "user_agent", "resolution", "user_id_db",
+                                            "device_id", "api_version", "store_id", "local_time", "show_recommendation",
+                                            "current_url", "referrer_url", "email_address", "recommendation",
+                                            "utm_source", "utm_medium", "collection", "product_id", "option", "id"])
+
+quality_queries = {
+    "validate_messages": ("-- Accepted or rejected, with the first failing check, per distinct record.\n",
+        "WITH r AS (SELECT DISTINCT topic, \"partition\", \"offset\", value FROM view_messages)\n"
+        "SELECT \"partition\", \"offset\", (" + REASON + ") IS NULL AS accepted, " + REASON + " AS reason FROM r\n"),
+    "quarantine_stats": ("-- Rejected distinct records per record hour and reason, with their share of the hour.\n",
+        "WITH r AS (\n"
+        "    SELECT date_trunc('hour', \"timestamp\" AT TIME ZONE 'UTC') AS hour, " + REASON + " AS reason\n"
+        "    FROM (SELECT DISTINCT topic, \"partition\", \"offset\", \"timestamp\", value FROM view_messages))\n"
+        "SELECT hour, reason, count(*) AS rejected,\n"
+        "       count(*) / (SELECT count(*) FROM r r2 WHERE r2.hour = r.hour) AS share\n"
+        "FROM r WHERE reason IS NOT NULL GROUP BY hour, reason\n"),
+    "field_type_drift": ("-- Records per (schema field, JSON type it arrives with) among accepted objects.\n",
+        "WITH " + OBJECTS + ", kv AS (SELECT unnest(json_keys(j)) AS field, j FROM objects)\n"
+        "SELECT field, CASE json_type(j, '$.\"' || field || '\"')\n"
+        "                WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'\n"
+        "                WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,\n"
+        "       count(*) AS messages\n"
+        "FROM kv WHERE field IN (" + FIELD_LIST + ") GROUP BY 1, 2\n"),
+    "unknown_fields": ("-- Top-level payload keys outside the event schema, with the records carrying them.\n",
+        "WITH " + OBJECTS + "\n"
+        "SELECT field, count(*) AS messages\n"
+        "FROM (SELECT unnest(json_keys(j)) AS field FROM objects)\n"
+        "WHERE field NOT IN (" + FIELD_LIST + ") GROUP BY field\n"),
+    "key_collisions": ("-- Surrogate keys reached by two or more distinct raw id texts (NULL counts as one).\n" + HEADER,
+        ", ids AS (\n"
+        "    SELECT 'product' AS dimension, product_id AS raw FROM clean UNION ALL\n"
+        "    SELECT 'store', store_id FROM clean UNION ALL\n"
+        "    SELECT 'user', user_id_db FROM clean UNION ALL\n"
+        "    SELECT 'device', device_id FROM clean\n"
+        "), per_text AS (SELECT dimension, raw, count(*) AS n FROM ids GROUP BY ALL)\n"
+        "SELECT dimension, " + surrogate_key("raw") + " AS key_value, count(*) AS raw_texts, sum(n) AS rows\n"
+        "FROM per_text GROUP BY 1, 2 HAVING count(*) >= 2\n"),
+    "local_time_offset": ("-- Client UTC offset in minutes from local wall-clock text, rounded to 15 minutes.\n",
+        "\nSELECT original_id, device_id, event_time, local_time,\n"
+        "       CAST(round((epoch(try_strptime(local_time, '%Y-%m-%d %H:%M:%S'))\n"
+        "                   - floor(epoch_us(event_time) / 1000000)) / 900) * 15 AS INTEGER) AS offset_minutes\n"
+        "FROM clean WHERE event_time IS NOT NULL\n"),
+}
+for name, (header, body) in quality_queries.items():
+    if name in ("key_collisions", "local_time_offset"):
+        open(out + name + ".sql", "w").write(header + "WITH " + CLEAN + body)
+    else:
+        open(out + name + ".sql", "w").write(header + body)
