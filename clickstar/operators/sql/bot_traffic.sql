@@ -11,7 +11,7 @@ WITH clean AS (
         WHERE t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
           AND NOT regexp_matches(regexp_replace(t, '"(?:[^"\\]|\\.)*"', '', 'g'), '(NaN|Infinity)')
     ), fields AS (
-        SELECT "partition", "offset", "timestamp" AS record_time,
+        SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS record_time,
                CASE WHEN json_type(j, '$.time_stamp') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
                     THEN CAST(json_extract(j, '$.time_stamp') AS DOUBLE) END AS time_stamp,
                json_extract_string(j, '$._id') AS original_id,

@@ -29,7 +29,7 @@ def normal(v):
 def test_sql_matches_job(spark, name, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     want = Counter(tuple(normal(v) for v in r) for r in con.execute(reference_sql()[name]).fetchall())
