@@ -91,8 +91,14 @@ def bounce_rate(views: DataFrame) -> DataFrame:
 
 
 def human_session_rows(views: DataFrame) -> DataFrame:
-    """Session rows of sessions without any bot user agent, with a product key."""
-    rows = sessionize(views)
+    """Session rows of sessions without any bot user agent, with a product key.
+
+    The sessionised rows are read twice (to find bot sessions and to drop
+    them), so their narrow projection is checkpointed once instead of parsing
+    and sessionising the input twice.
+    """
+    rows = sessionize(views).select(*_SESSION, "event_time", "original_id", "current_url", "product_id",
+                                    "user_agent").checkpoint()
     bots = (rows.filter(F.coalesce(is_bot(F.col("user_agent")), F.lit(False)))
             .select(*_SESSION).distinct())
     return (rows.join(bots, _SESSION, "left_anti")
