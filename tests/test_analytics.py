@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickstar import jobs
 from clickstar.functions.urls import referrer_host
 from clickstar.operators import graph, sketches, traffic, warehouse
-from tests import reference
+from tests import rules
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,7 @@ def timed_rows(views):
 
 
 def key(x):
-    return None if x is None or (isinstance(x, float) and np.isnan(x)) else reference.surrogate_key(x)
+    return None if x is None or (isinstance(x, float) and np.isnan(x)) else rules.surrogate_key(x)
 
 
 def nn(x):
@@ -48,7 +48,7 @@ def test_daily_active_users_and_store_views(spark, sf01, views):
     v = timed_rows(views)
     dau = {r.event_date: r for r in jobs.daily_active_users_job(spark, sf01).collect()}
     for day, g in v.groupby("event_date"):
-        users = {key(u) for u in g["user_id_db"] if not reference.blank(u if nn(u) else None)}
+        users = {key(u) for u in g["user_id_db"] if not rules.blank(u if nn(u) else None)}
         assert (dau[day].users, dau[day].devices, dau[day].ips, dau[day].views) == (
             len(users), g["device_id"].dropna().nunique(), g["ip"].dropna().nunique(), len(g))
     stores = {(r.event_date, r.store_id): r for r in jobs.daily_store_views_job(spark, sf01).collect()}
@@ -158,7 +158,7 @@ def test_sketch_bounds(spark, sf01, views):
 
 
 def test_identity_clusters_against_union_find(spark, sf01, views):
-    v = views[views["device_id"].map(nn) & views["user_id_db"].map(lambda u: not reference.blank(u if nn(u) else None))]
+    v = views[views["device_id"].map(nn) & views["user_id_db"].map(lambda u: not rules.blank(u if nn(u) else None))]
     parent = {}
 
     def find(x):
@@ -241,7 +241,7 @@ def test_user_history_periods(spark):
 
 def test_user_history_against_brute_force(spark, sf01, views):
     v = views[views["event_time"].notna() & views["email_address"].map(nn)
-              & views["user_id_db"].map(lambda u: not reference.blank(u if nn(u) else None))].copy()
+              & views["user_id_db"].map(lambda u: not rules.blank(u if nn(u) else None))].copy()
     v["uid"] = v["user_id_db"].map(key)
     v["email"] = v["email_address"].map(lambda e: e.strip(" \t\n\r\f\x0b").lower())
     want = set()

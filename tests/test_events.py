@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickstar.operators import events
 from clickstar.schema import CURATED_COLUMNS, RAW_FIELDS, RECORD_SCHEMA
 from clickstar.sources.topics import read_records
-from tests import reference
+from tests import rules
 
 
 def records_of(spark, payloads, start=None):
@@ -24,7 +24,7 @@ def records_of(spark, payloads, start=None):
 def test_validation_matches_strict_json(spark, scale):
     path = os.path.join(os.environ["TEST_DATA_DIR"], scale, "view_messages.parquet")
     table = pq.read_table(path, columns=["partition", "offset", "value"]).to_pandas()
-    want = {(r.partition, r.offset): reference.rejection_reason(r.value) for r in table.itertuples()}
+    want = {(r.partition, r.offset): rules.rejection_reason(r.value) for r in table.itertuples()}
     got = {(r.partition, r.offset): r.reason
            for r in events.validate_messages(read_records(spark, path)).collect()}
     assert got == want
@@ -35,7 +35,7 @@ def test_validation_edge_cases(spark):
                 '"text"', '{"a":1} x', "true false", '{"a":1}', '{"a":1}\u2028', ' [1] ',
                 '{"a":1}}', '{} {}', '[1]]', '{"a":"}"}', '{"a":"\\\"}"}', '[[1],[2]]', '{"a":[{"b":"["}]}', '{"a":1,"a":null}']
     reasons = [r.reason for r in events.validate_messages(records_of(spark, payloads)).orderBy("offset").collect()]
-    assert reasons == [reference.rejection_reason(p if p is None or isinstance(p, bytes) else p.encode())
+    assert reasons == [rules.rejection_reason(p if p is None or isinstance(p, bytes) else p.encode())
                        for p in payloads]
 
 
@@ -82,7 +82,7 @@ def _brute_force_clean(path):
     """clean_views stated with pandas: validate in Python, keep the earliest copy per id."""
     t = pq.read_table(path).to_pandas()
     t = t.drop_duplicates(subset=["topic", "partition", "offset"])
-    return t[[reference.is_object(v) for v in t["value"]]]
+    return t[[rules.is_object(v) for v in t["value"]]]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickstar.functions import agents, keys, payload, time as timefn, urls
-from tests import reference
+from tests import rules
 
 KEY_CASES = [
     ("12", 12), (" 12 ", 12), ("12.7", 12), ("007", 7), ("+7", 7), ("-5", -5), (".5", 0), (".", 0),
@@ -20,13 +20,13 @@ def test_surrogate_key_cases(spark, ansi):
     df = spark.createDataFrame([(t,) for t, _ in KEY_CASES], "t string")
     got = {r.t: r.k for r in df.select("t", keys.surrogate_key(F.col("t")).alias("k")).collect()}
     for text, want in KEY_CASES:
-        assert got[text] == (want if want is not None else reference.surrogate_key(text)), text
+        assert got[text] == (want if want is not None else rules.surrogate_key(text)), text
 
 
 def test_null_preserving_key(spark):
     df = spark.createDataFrame([(None,), ("42",), ("x",)], "t string")
     got = [r.k for r in df.select(keys.surrogate_key(F.col("t"), null_preserving=True).alias("k")).collect()]
-    assert got == [None, 42, reference.surrogate_key("x")]
+    assert got == [None, 42, rules.surrogate_key("x")]
 
 
 @settings(max_examples=25, deadline=None)
@@ -35,7 +35,7 @@ def test_surrogate_key_matches_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select("t", keys.surrogate_key(F.col("t")).alias("k")).collect()
     for r in rows:
-        assert r.k == reference.surrogate_key(r.t), repr(r.t)
+        assert r.k == rules.surrogate_key(r.t), repr(r.t)
 
 
 def test_view_id_cases(spark, ansi):
@@ -50,7 +50,7 @@ def test_view_id_trims_fraction_zeros(spark):
     t = dt.datetime(2024, 1, 1, 0, 0, 0, 120000)
     df = spark.createDataFrame([(None, "a", t)], "oid string, ip string, t timestamp")
     got = df.select(keys.view_id(F.col("oid"), F.col("ip"), F.col("t")).alias("v")).first().v
-    assert got == reference.positive_hash("a-2024-01-01 00:00:00.12")
+    assert got == rules.positive_hash("a-2024-01-01 00:00:00.12")
 
 
 TIME_CASES = [
@@ -171,7 +171,7 @@ def test_lenient_int_never_raises_under_ansi(spark, ansi):
     texts = ["9" * 30, "-" + "9" * 30, "１２", "12abc", "  ", "-0", "+.9"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.k for r in df.select(keys.surrogate_key(F.col("t")).alias("k")).collect()]
-    assert got == [reference.surrogate_key(t) for t in texts]
+    assert got == [rules.surrogate_key(t) for t in texts]
     assert not any(isinstance(v, float) and math.isnan(v) for v in got)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from clickstar import jobs
 from clickstar.schema import RAW_FIELDS
-from tests import reference
+from tests import rules
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,7 @@ def json_type(v):
 
 def test_quarantine_stats(spark, sf01, records):
     records = records.assign(hour=records["timestamp"].dt.floor("h").dt.tz_localize(None),
-                             reason=[reference.rejection_reason(v) for v in records["value"]])
+                             reason=[rules.rejection_reason(v) for v in records["value"]])
     totals = records.groupby("hour").size()
     rejected = records[records["reason"].notna()].groupby(["hour", "reason"]).size()
     got = {(pd.Timestamp(r.hour), r.reason): (r.rejected, r.share) for r in jobs.quarantine_stats_job(spark, sf01).collect()}
@@ -42,7 +42,7 @@ def test_quarantine_stats(spark, sf01, records):
 
 
 def test_field_types_and_unknown_fields(spark, sf01, records):
-    objects = [json.loads(v.decode()) for v in records["value"] if reference.is_object(v)]
+    objects = [json.loads(v.decode()) for v in records["value"] if rules.is_object(v)]
     drift = Counter((k, json_type(v)) for o in objects for k, v in o.items() if k in RAW_FIELDS)
     got = {(r.field, r.json_type): r.messages for r in jobs.field_type_drift_job(spark, sf01).collect()}
     assert got == dict(drift)
@@ -75,7 +75,7 @@ def test_key_collisions_and_null_audit(spark, sf01):
         rows = Counter()
         for t in v[col]:
             t = None if pd.isna(t) else t
-            k = reference.surrogate_key(t)
+            k = rules.surrogate_key(t)
             texts[k].add(t)
             rows[k] += 1
         for k, ts in texts.items():
@@ -88,6 +88,6 @@ def test_key_collisions_and_null_audit(spark, sf01):
     for dim, col in (("product", "product_id"), ("store", "store_id"), ("user", "user_id_db"), ("device", "device_id")):
         ids = [None if pd.isna(t) else t for t in cur[col]]
         assert audit[dim].null_ids == sum(t is None for t in ids)
-        assert audit[dim].real_42 == sum(t is not None and reference.surrogate_key(t) == 42 for t in ids)
-        assert audit[dim].empty_ids == sum(t is not None and reference.blank(t) for t in ids)
+        assert audit[dim].real_42 == sum(t is not None and rules.surrogate_key(t) == 42 for t in ids)
+        assert audit[dim].empty_ids == sum(t is not None and rules.blank(t) for t in ids)
         assert audit[dim].all_rows == len(ids)

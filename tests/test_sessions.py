@@ -6,7 +6,7 @@ import pytest
 
 from clickstar import jobs
 from clickstar.operators import sessions
-from tests import reference
+from tests import rules
 from tests.test_star import curated_rows
 
 GAP = dt.timedelta(minutes=30)
@@ -80,7 +80,7 @@ def test_session_summary_and_bounce(spark, sf01):
         s = summary[k]
         assert s.views == len(members)
         assert s.session_end == max(m.event_time for m in members)
-        assert s.products == len({reference.surrogate_key(m.product_id) for m in members if m.product_id is not None})
+        assert s.products == len({rules.surrogate_key(m.product_id) for m in members if m.product_id is not None})
         assert s.duration_seconds == int((s.session_end - s.session_start).total_seconds() // 1)
     bounce = {r.session_date: r for r in sessions.bounce_rate(clean).collect()}
     assert sum(b.sessions for b in bounce.values()) == len(groups)
@@ -99,7 +99,7 @@ def test_covisits_against_brute_force(spark, sf01):
     human = _human_sessions(spark, sf01)
     pairs = Counter()
     for members in human.values():
-        prods = sorted({reference.surrogate_key(m.product_id) for m in members if m.product_id is not None})
+        prods = sorted({rules.surrogate_key(m.product_id) for m in members if m.product_id is not None})
         pairs.update(itertools.combinations(prods, 2))
     want = {p: n for p, n in pairs.items() if n >= 2}
     clean = jobs.clean(spark, sf01)
@@ -115,7 +115,7 @@ def test_transitions_against_brute_force(spark, sf01):
         rows = sorted((m for m in members if m.product_id is not None),
                       key=lambda m: (m.event_time, (m.original_id is not None, m.original_id or ""),
                                      (m.current_url is not None, (m.current_url or "").encode())))
-        keys = [reference.surrogate_key(m.product_id) for m in rows]
+        keys = [rules.surrogate_key(m.product_id) for m in rows]
         want.update((a, b) for a, b in zip(keys, keys[1:]) if a != b)
     clean = jobs.clean(spark, sf01)
     for bucket in (3600, 300):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickstar import jobs
 from clickstar.operators import events, star
 from clickstar.schema import CURATED_COLUMNS, DIMENSION_COLUMNS, FACT_VIEW_COLUMNS
-from tests import reference
+from tests import rules
 
 T0 = dt.datetime(2026, 3, 2, 10, 0)
 
@@ -36,10 +36,10 @@ def test_dimension_survivors_are_deterministic(spark):
     users = {r.user_id: r.email_address for r in tables["dim_user"].collect()}
     assert users == {7: None, 42: "guest@x"}
     devices = {r.device_id: (r.raw_device_id, r.resolution) for r in tables["dim_device"].collect()}
-    assert devices[reference.surrogate_key("d1")] == ("d1", "1920x1080")
+    assert devices[rules.surrogate_key("d1")] == ("d1", "1920x1080")
     assert devices[42] == (None, None)
     assert sorted(r.product_id for r in tables["dim_product"].collect()) == sorted(
-        {1, 2, 42, reference.surrogate_key("x")})
+        {1, 2, 42, rules.surrogate_key("x")})
     dates = tables["dim_date"].collect()
     assert sorted((r.date_id, r.hour) for r in dates if r.date_id) == [(20260302, 10)]
     assert [r for r in dates if r.date_id is None][0].asDict() == dict.fromkeys(DIMENSION_COLUMNS["dim_date"])
@@ -74,15 +74,15 @@ def test_fact_keys_match_rules(spark, sf01):
     assert len(got) == len(src)
     for g, s in zip(got, src):
         assert (g.product_id, g.device_id, g.user_id, g.store_id) == tuple(
-            reference.surrogate_key(v) for v in (s.product_id, s.device_id, s.user_id_db, s.store_id))
+            rules.surrogate_key(v) for v in (s.product_id, s.device_id, s.user_id_db, s.store_id))
         if s.original_id is not None:
-            assert g.view_id == reference.positive_hash(s.original_id)
+            assert g.view_id == rules.positive_hash(s.original_id)
 
 
 def test_non_null_keys_drop_missing_ids(spark):
     rows = [("a", 1, None, None, None, None, None), ("b", 1, "42", None, "d", None, "5")]
     got = {(r.dimension, r.key_value) for r in star.non_null_keys(curated_rows(spark, rows)).collect()}
-    assert got == {("user", 42), ("device", reference.surrogate_key("d")), ("product", 5), ("store", 3)}
+    assert got == {("user", 42), ("device", rules.surrogate_key("d")), ("product", 5), ("store", 3)}
 
 
 def test_new_keys_leave_stored_keys_out(spark, sf01):
@@ -105,7 +105,7 @@ def test_surrogate_key_job_covers_all_ids(spark, sf01):
     for c in ("product_id", "store_id", "user_id_db", "device_id"):
         texts |= set(landed[c].where(landed[c].notna(), None))
     assert set(got) == texts
-    assert all(got[t] == reference.surrogate_key(t) for t in texts)
+    assert all(got[t] == rules.surrogate_key(t) for t in texts)
 
 
 def test_star_is_the_same_with_ansi_off(spark, odd):
