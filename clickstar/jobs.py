@@ -214,6 +214,11 @@ def dim_device_job(spark, tables_dir):
     return batch_star(spark, tables_dir)["dim_device"]
 
 
+def dim_device_profiled_job(spark, tables_dir):
+    """The device dimension of the batch with os and device_type filled by the device rules."""
+    return star.build_star(curated(spark, tables_dir), profile_devices=True)["dim_device"]
+
+
 def dim_date_job(spark, tables_dir):
     return batch_star(spark, tables_dir)["dim_date"]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.functions.agents import device_type, operating_system
 from clickstar.functions.keys import surrogate_key, view_id
 from clickstar.functions.time import date_key, epoch_millis_floor, is_weekend
 from clickstar.schema import DIMENSION_COLUMNS, DIMENSION_KEYS, FACT_VIEW_COLUMNS, STAR_TABLES
@@ -77,6 +78,14 @@ def dim_device(keyed: DataFrame) -> DataFrame:
                     _null("string").alias("device_type")))
 
 
+def profiled_dim_device(keyed: DataFrame) -> DataFrame:
+    """The device dimension with os and device_type filled from the user-agent rules."""
+    dims = dim_device(keyed)
+    return dims.select("device_id", "raw_device_id", "resolution", "user_agent",
+                       operating_system(F.col("user_agent")).alias("os"), "device_model",
+                       device_type(F.col("user_agent"), F.col("resolution")).alias("device_type"))
+
+
 def dim_date(keyed: DataFrame) -> DataFrame:
     """One row per observed day (and one all-NULL row for NULL times)."""
     t = F.col("_first")
@@ -112,18 +121,20 @@ BUILDERS = {
 }
 
 
-def build_star(curated: DataFrame, null_preserving: bool = False,
-               materialize: bool = False) -> dict[str, DataFrame]:
+def build_star(curated: DataFrame, null_preserving: bool = False, materialize: bool = False,
+               profile_devices: bool = False) -> dict[str, DataFrame]:
     """All six tables of a batch, keyed by table name in write order.
 
     With ``materialize`` the keyed batch is checkpointed to the shared folder
     first, so plans that use several tables (reports, loads) parse the input
-    once instead of once per table.
+    once instead of once per table.  With ``profile_devices`` the device
+    dimension's os and device_type are filled instead of left NULL.
     """
     keyed = with_star_keys(curated, null_preserving)
     if materialize:
         keyed = keyed.checkpoint()
-    return {name: BUILDERS[name](keyed) for name in STAR_TABLES}
+    builders = dict(BUILDERS, dim_device=profiled_dim_device) if profile_devices else BUILDERS
+    return {name: builders[name](keyed) for name in STAR_TABLES}
 
 
 def star_report(tables: dict[str, DataFrame]) -> DataFrame:

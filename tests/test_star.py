@@ -122,3 +122,14 @@ def test_star_is_the_same_with_ansi_off(spark, odd):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert on == off
+
+
+def test_profiled_device_dimension(spark, sf01):
+    plain = {r.device_id: r for r in jobs.dim_device_job(spark, sf01).collect()}
+    profiled = {r.device_id: r for r in jobs.dim_device_profiled_job(spark, sf01).collect()}
+    assert set(plain) == set(profiled)
+    for k, r in profiled.items():
+        p = plain[k]
+        assert (r.raw_device_id, r.resolution, r.user_agent) == (p.raw_device_id, p.resolution, p.user_agent)
+        assert (r.os is None) == (r.user_agent is None) and (r.device_type is None) == (r.user_agent is None)
+        assert r.device_model is None
