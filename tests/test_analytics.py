@@ -4,11 +4,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from clickstar import jobs
-from clickstar.functions.urls import referrer_host
-from clickstar.operators import graph, sketches, traffic, warehouse
+from clickstar.operators import graph, traffic, warehouse
 from tests import rules
 
 

@@ -1,7 +1,5 @@
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
 
 from clickstar import jobs
 from clickstar.operators import events, star
