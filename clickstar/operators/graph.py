@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its label,
-    which halves long chains.  Stops when no label changes.
+    which halves long chains.  Stops when no label changes; raises if that takes
+    more than ``max_rounds`` rounds rather than return unfinished labels.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
@@ -38,8 +39,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                      .filter(F.col("label") != F.col("_old")).isEmpty())
         labels = jumped
         if unchanged:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def identity_clusters(views: DataFrame) -> DataFrame:

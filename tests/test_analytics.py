@@ -302,3 +302,11 @@ def test_recommendations_are_unseen_products(spark, sf01, views):
     assert not any((d, p) in seen for d, p in zip(recs["device_id"], recs["product_id"]))
     assert recs.groupby("device_id")["rank"].max().max() <= 10
     assert set(recs["device_id"]) <= set(v["device_id"])
+
+
+def test_connected_components_on_a_long_chain(spark):
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(200)] + [("x", "y")]
+    edges = spark.createDataFrame(chain, "src string, dst string")
+    labels = {r.node: r.label for r in graph.connected_components(edges).collect()}
+    assert labels["x"] == labels["y"] == "x"
+    assert all(labels[f"n{i:03d}"] == "n000" for i in range(201))
