@@ -210,8 +210,10 @@ def top_with_ties(counts: DataFrame, measure: str, k: int) -> DataFrame:
 
     The k-th largest value comes from a distributed top-k (``limit`` after
     ``orderBy`` merges per-partition tops); everything at or above it is kept,
-    so boundary ties stay, and only that short list is ranked.
+    so boundary ties stay, and only that short list is ranked.  The counts are
+    read twice, so they are checkpointed once first.
     """
+    counts = counts.checkpoint()
     kth = counts.orderBy(F.col(measure).desc()).limit(k).agg(F.min(measure))
     kept = counts.filter(F.col(measure) >= kth.scalar())
     return kept.withColumn("rank", F.rank().over(Window.orderBy(F.col(measure).desc())))
