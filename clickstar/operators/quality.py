@@ -42,15 +42,15 @@ def _json_type(value) -> F.Column:
 
 
 def field_type_drift(records: DataFrame) -> DataFrame:
-    """Records per (schema field, JSON type it arrives with); absent fields give no row."""
+    """Records per (schema field, JSON type it arrives with); absent fields give no row.
+
+    Each accepted object is exploded into its top-level (key, value) pairs with
+    a lateral ``variant_explode``, so only the keys present are typed.
+    """
     parsed = _accepted_objects(records).select(F.parse_json("payload").alias("v"))
-    pairs = F.array(*[
-        F.struct(F.lit(name).alias("field"),
-                 _json_type(F.try_variant_get("v", f"$['{name}']", "variant")).alias("json_type"))
-        for name in RAW_FIELDS])
-    return (parsed.select(F.explode(pairs).alias("p"))
-            .filter(F.col("p.json_type").isNotNull())
-            .groupBy(F.col("p.field").alias("field"), F.col("p.json_type").alias("json_type"))
+    pairs = parsed.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("v").outer()))
+    return (pairs.filter(F.col("key").isin(*RAW_FIELDS))
+            .groupBy(F.col("key").alias("field"), _json_type(F.col("value")).alias("json_type"))
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
