@@ -310,3 +310,23 @@ def test_connected_components_on_a_long_chain(spark):
     labels = {r.node: r.label for r in graph.connected_components(edges).collect()}
     assert labels["x"] == labels["y"] == "x"
     assert all(labels[f"n{i:03d}"] == "n000" for i in range(201))
+
+
+def test_page_rank_random_graph_against_numpy(spark):
+    rng = np.random.default_rng(7)
+    n = 60
+    edges = [(f"p{a}", f"p{b}", float(rng.integers(1, 4))) for a, b in rng.integers(0, n, size=(300, 2))
+             if a % 7 != 3]
+    df = spark.createDataFrame(edges, "src string, dst string, weight double")
+    got = {r.page: r.rank for r in graph.page_rank(df).collect()}
+    nodes = sorted({e[0] for e in edges} | {e[1] for e in edges})
+    idx = {p: i for i, p in enumerate(nodes)}
+    m = np.zeros((len(nodes), len(nodes)))
+    for s_, d_, w in edges:
+        m[idx[s_], idx[d_]] += w
+    out = m.sum(axis=1)
+    r = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(1000):
+        flow = (r[out > 0, None] * (m[out > 0] / out[out > 0, None])).sum(axis=0)
+        r = 0.15 / len(nodes) + 0.85 * (flow + r[out == 0].sum() / len(nodes))
+    assert max(abs(got[p] - r[idx[p]]) for p in nodes) < 1e-10
