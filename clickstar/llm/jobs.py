@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import exact_dedup, mixing, quality_rules, secrets
+from clickstar.llm import exact_dedup, mixing, packing, quality_rules, secrets
 from clickstar.llm.common import ready
 
 
@@ -49,3 +49,8 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"] != "entropy")
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def packed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces, placed gaplessly in sequences of 4096 tokens."""
+    return packing.packed_documents(table(spark, tables_dir, "documents"))
