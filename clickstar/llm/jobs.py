@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import exact_dedup, mixing, packing, quality_rules, secrets
+from clickstar.llm import exact_dedup, mixing, packing, quality_rules, repeats, secrets
 from clickstar.llm.common import ready
 
 
@@ -54,3 +54,8 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces, placed gaplessly in sequences of 4096 tokens."""
     return packing.packed_documents(table(spark, tables_dir, "documents"))
+
+
+def repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur elsewhere."""
+    return repeats.repeated_strings(table(spark, tables_dir, "documents")).drop("spans")
