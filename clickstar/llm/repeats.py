@@ -3,19 +3,19 @@
 The texts are parsed into phrases: a rolling hash triggers a phrase start, and the
 triggers depend only on nearby bytes, so a repeated string is parsed alike wherever
 it stands.  A suffix array would put suffixes with a common beginning next to each
-other.  Only beginnings of one length matter here, so the suffixes at phrase starts
-are grouped by fingerprints of their beginnings instead of being ranked in full,
-which shuffles one small row per phrase and no text.
-
-Let a string be ``length`` bytes and a trigger the least hash of ``WINDOW`` positions.
-Every string then has a phrase start of its own among its first ``WINDOW`` bytes, and
-``length - WINDOW + 1`` bytes from there on belong to the string.  Hence:
-
-1. phrase starts whose following ``length - WINDOW + 1`` bytes are unique rule out
-   all strings they belong to;
-2. phrase starts whose following ``length`` bytes recur cover the inside of repeats;
-3. only strings across the edges of what is covered are left, and they are
-   compared one by one, with all strings that share their phrase start.
+other.  Only beginnings of one length matter here, so suffixes are grouped by
+fingerprints of their beginnings instead of being ranked in full, which shuffles
+one small row per phrase and no text.
+
+Every string of ``length`` bytes owns one phrase start among its first ``WINDOW``
+bytes: the one with the least hash.  The strings that own a phrase start lie side by
+side, so they are judged together, by two fingerprints:
+
+- ``inside``, the bytes that all of them share: if these are unique, so are they;
+- ``whole``, the bytes that they cover together: if these recur, so do they all.
+
+Where neither decides, one member of each group of equal ``whole`` is cut into finer
+groups and judged again, in the end string by string.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ LENGTH = 400
 WINDOW = 128  # a power of two
 GRAM = 16
 CHUNK = 1 << 20
-BASE = 0x9E3779B97F4A7C15 | 1
+BASE, OTHER_BASE = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
+GROUPS = (WINDOW, 16, 1)  # strings judged together, from coarse to fine
 SPANS = "array<struct<start:long,end:long>>"
 
 
@@ -86,13 +87,31 @@ def phrase_starts(prints: Fingerprints, strings: int):
     return where.astype(np.int64)
 
 
-def covered_by(starts, length: int, size: int):
-    """Boolean per byte: whether a string of ``length`` bytes from one of ``starts`` covers it."""
+def judged_together(part, prints: Fingerprints, begin, owned, length: int, most: int):
+    """Groups of up to ``most`` neighbouring strings with one phrase start, and their fingerprints.
+
+    ``begin`` are the string starts in order, ``owned`` their phrase starts.
+    Returns inside, whole, owned, first and last start of each group.
+    """
+    import numpy as np
+    block = (owned - begin) // most
+    new = np.flatnonzero((np.diff(owned) != 0) | (np.diff(block) != 0) | (np.diff(begin) != 1)) + 1
+    head, tail = np.concatenate([[0], new]), np.concatenate([new, [len(begin)]]) - 1
+    first, last, owned, block = begin[head], begin[tail], owned[head], block[head]
+    inside = prints.at(owned - block * most, length - most + 1) + block.astype(np.uint64)
+    place = ((owned - first) * 1024 + last - first).astype(np.uint64) * np.uint64(0x94D049BB133111EB)
+    whole = Fingerprints(part, OTHER_BASE).at(first, last - first + length) ^ place
+    return inside.view(np.int64), whole.view(np.int64), owned, first, last
+
+
+def covered_by(spans: list, size: int):
+    """Boolean per byte: whether one of the (start, end) spans covers it."""
     import numpy as np
-    starts = starts[starts + length <= size]
+    spans = np.asarray(spans, dtype=np.int64).reshape(-1, 2)
+    spans = spans[spans[:, 1] <= size]
     edges = np.zeros(size + 1, dtype=np.int32)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + length, -1)
+    np.add.at(edges, spans[:, 0], 1)
+    np.add.at(edges, spans[:, 1], -1)
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -138,77 +157,60 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     import numpy as np
     ready(docs.sparkSession)
-    inner = length - WINDOW + 1
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     # Rows that share an id but not a text must not mix.
     texts = texts.withColumn("row_id", F.xxhash64("doc_id", "text"))
-
-    def parse(row_id: int, text: str):
-        data, found = text.encode(), []
-        for at, part, strings in chunks(data, length):
-            prints = Fingerprints(part)
-            starts = np.unique(phrase_starts(prints, strings))
-            full = starts + length <= len(part)
-            whole = np.zeros(len(starts), dtype=np.uint64)
-            whole[full] = prints.at(starts[full], length) | np.uint64(1)
-            found.append((prints.at(starts, inner).view(np.int64), whole.view(np.int64), starts + at))
-        if not found:
-            return None
-        inside, whole, starts = map(np.concatenate, zip(*found))
-        _, once = np.unique(starts, return_index=True)
-        return inside[once], whole[once], np.full(len(once), row_id), starts[once]
-
-    phrases = stored(_per_row(texts.filter(F.octet_length("text") >= length).select("row_id", "text"), parse,
-                              "inside long, whole long, row_id long, pos long"), "phrases")
-    live = stored(_recurring(phrases, ["inside"]), "live-phrases")
-    full = _recurring(live.filter("whole != 0"), ["inside", "whole"])
-    marks = (live.groupBy("row_id").agg(F.collect_set("pos").alias("live"))
-             .join(full.groupBy("row_id").agg(F.collect_set("pos").alias("full")), "row_id", "left"))
-    suspects = stored(texts.join(marks, "row_id"), "suspects")
-
-    def edges(live_at: list, full_at: list | None, text: str):
-        """Phrase starts that own a string not yet decided."""
-        data, asked = text.encode(), []
-        live_at = np.sort(np.asarray(live_at))
-        removed = np.concatenate([[0], np.cumsum(covered_by(np.asarray(full_at or [], dtype=np.int64), length, len(data)))])
-        for at, part, strings in chunks(data, length):
-            prints = Fingerprints(part)
-            owners = phrase_starts(prints, strings)
-            begin = np.arange(at, at + strings)
-            open_ = removed[begin + length] - removed[begin] < length
-            owners = np.unique(owners[open_])
-            owners = owners[np.isin(owners + at, live_at, assume_unique=True)]
-            asked.append(prints.at(owners, inner).view(np.int64))
-        return (np.unique(np.concatenate(asked)),) if asked else None
-
-    asked = _per_row(suspects.select("live", "full", "text"), edges, "inside long").distinct()
-    asked = (live.join(asked, "inside", "left_semi").groupBy(F.col("row_id").alias("_row"))
-             .agg(F.collect_set("pos").alias("asked")))
-
-    def strings_of(row_id: int, asked_at: list, text: str):
-        """Fingerprints of all strings whose phrase start is asked for."""
-        asked_at, found = np.sort(np.asarray(asked_at)), []
-        for at, part, strings in chunks(text.encode(), length):
-            first, second = Fingerprints(part), Fingerprints(part, BASE ^ 0x5A5A5A5A)
-            begin = np.flatnonzero(np.isin(phrase_starts(first, strings) + at, asked_at))
-            found.append((first.at(begin, length).view(np.int64), second.at(begin, length).view(np.int64), begin + at))
-        if not found:
-            return None
-        a, b, begin = map(np.concatenate, zip(*found))
-        return a, b, np.full(len(a), row_id), begin
-
-    strings = stored(_per_row(suspects.join(asked, F.col("row_id") == F.col("_row")).select("row_id", "asked", "text"),
-                              strings_of, "first long, second long, row_id long, pos long"), "edge-strings")
-    more = (_recurring(strings, ["first", "second"]).groupBy(F.col("row_id").alias("_row"))
-            .agg(F.collect_set("pos").alias("more")))
+    columns = "inside long, whole long, row_id long, owned long, first long, last long"
+
+    def judge(most: int):
+        """Fingerprints of a text's groups of strings, of all or of those in ``ranges``."""
+        def groups(row_id: int, text: str, ranges: list | None = None):
+            found = []
+            if ranges is not None:
+                ranges = np.asarray([[r["first"], r["last"], r["owned"]] for r in ranges])
+                ranges = ranges[np.argsort(ranges[:, 0])]
+            for at, part, strings in chunks(text.encode(), length):
+                prints = Fingerprints(part)
+                if ranges is None:
+                    begin, owned = np.arange(strings), phrase_starts(prints, strings)
+                else:
+                    here = ranges[(ranges[:, 0] >= at) & (ranges[:, 0] < at + strings)] - at
+                    if not len(here):
+                        continue
+                    sizes = here[:, 1] - here[:, 0] + 1
+                    skipped = np.cumsum(sizes) - sizes
+                    begin = np.arange(sizes.sum()) + np.repeat(here[:, 0] - skipped, sizes)
+                    owned = np.repeat(here[:, 2], sizes)
+                inside, whole, *places = judged_together(part, prints, begin, owned, length, most)
+                found.append((inside, whole, np.full(len(inside), row_id), *(x + at for x in places)))
+            return tuple(map(np.concatenate, zip(*found))) if found else None
+        return groups
+
+    rows = texts.filter(F.octet_length("text") >= length).select("row_id", "text")
+    repeated, suspects = None, None
+    for most in GROUPS:
+        judged = stored(_per_row(rows, judge(most), columns), "judged")
+        live = stored(_recurring(judged, ["inside"]), "live")
+        sure = _recurring(live, ["inside", "whole"]).select("row_id", F.struct(
+            F.col("first").alias("start"), (F.col("last") + length).alias("end")).alias("span"))
+        repeated = sure if repeated is None else repeated.unionByName(sure)
+        if suspects is None:
+            suspects = stored(texts.select("row_id", "text").join(live.select("row_id").distinct(), "row_id"), "suspects")
+        if most > 1:
+            kinds = stored(live.groupBy("inside", "whole").agg(
+                F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "owned", "first", "last")).alias("one")), "kinds")
+            open_ = kinds.join(kinds.filter("n = 1").select("inside").distinct(), "inside", "left_semi").select("one.*")
+            ranges = open_.groupBy("row_id").agg(F.collect_list(F.struct("owned", "first", "last")).alias("ranges"))
+            rows = suspects.join(ranges, "row_id").select("row_id", "text", "ranges")
+    spans_of = repeated.groupBy(F.col("row_id").alias("_row")).agg(F.collect_list("span").alias("found"))
 
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
         for batch in batches:
             out = []
-            for row_id, full_at, more_at, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for row_id, found, text in zip(*(c.to_pylist() for c in batch.columns)):
                 data = np.frombuffer(text.encode(), dtype=np.uint8)
-                gone = covered_by(np.asarray([*(full_at or []), *(more_at or [])], dtype=np.int64), length, len(data))
+                gone = covered_by([(x["start"], x["end"]) for x in found], len(data))
                 turns = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]])))
                 spans = [{"start": int(a), "end": int(b)} for a, b in zip(turns[::2], turns[1::2])]
                 out.append((row_id, int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
@@ -219,8 +221,8 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                                  ["_row", "removed", "spans", "sha"])
 
-    results = (suspects.join(more, F.col("row_id") == F.col("_row"), "left")
-               .select("row_id", "full", "more", "text").mapInArrow(cut, f"_row long, removed long, spans {SPANS}, sha string")
+    results = (suspects.join(spans_of, F.col("row_id") == F.col("_row"))
+               .select("row_id", "found", "text").mapInArrow(cut, f"_row long, removed long, spans {SPANS}, sha string")
                .dropDuplicates(["_row"]))
     whole = texts.select("doc_id", "row_id", F.octet_length("text").cast("long").alias("n_bytes"),
                          F.sha2(F.encode("text", "UTF-8"), 256).alias("all_sha"))
