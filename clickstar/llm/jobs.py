@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import exact_dedup, mixing, packing, quality_rules, repeats, secrets
+from clickstar.llm import exact_dedup, mixing, near_dedup, packing, quality_rules, repeats, secrets
 from clickstar.llm.common import ready
 
 
@@ -59,3 +59,8 @@ def packed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur elsewhere."""
     return repeats.repeated_strings(table(spark, tables_dir, "documents")).drop("spans")
+
+
+def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near copies."""
+    return near_dedup.near_copies(table(spark, tables_dir, "documents"))
