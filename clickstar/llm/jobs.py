@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import exact_dedup, mixing, near_dedup, packing, quality_rules, repeats, secrets
+from clickstar.llm import exact_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules
+from clickstar.llm import repeats, secrets
 from clickstar.llm.common import ready
 
 
@@ -64,3 +65,8 @@ def repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near copies."""
     return near_dedup.near_copies(table(spark, tables_dir, "documents"))
+
+
+def quality_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned quality score of every document."""
+    return quality_classifier.classify_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
