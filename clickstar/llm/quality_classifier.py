@@ -8,6 +8,7 @@ labels which passages matter, and the weighted sum of the encodings is scored.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,20 +17,27 @@ from pyspark.sql import functions as F
 from clickstar.llm.common import ready, text_or_empty
 
 PASSAGE_CHARS = 600
-TRAINING_DOCUMENTS = 8000  # labelled documents the model is fitted on, at most
+TRAINING_DOCUMENTS = 3000  # labelled documents the model is fitted on, at most
 KEEP_FROM = 0.3
 # Kinds of characters whose shares describe a passage; the rest are letters beyond ASCII.
 KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".,;:", "!?", "|<>",
          "#*$%&", "\"'()[]{}", "@/\\=+_-~^`")
 
 
-def passage_features(text: str):
-    """One row of features per passage: shares of character kinds, word length and variety."""
+@lru_cache(maxsize=1)
+def _kinds():
+    """Kind of each byte."""
     import numpy as np
     kinds = np.full(256, len(KINDS), dtype=np.int64)
     for i, chars in enumerate(KINDS):
         kinds[[ord(c) for c in chars]] = i
-    rows = []
+    return kinds
+
+
+def passage_features(text: str):
+    """One row of features per passage: shares of character kinds, word length and variety."""
+    import numpy as np
+    kinds, rows = _kinds(), []
     for at in range(0, max(len(text), 1), PASSAGE_CHARS):
         part = text[at:at + PASSAGE_CHARS]
         data = np.frombuffer(part.encode(), dtype=np.uint8)
@@ -66,7 +74,7 @@ class AttentionModel:
         return self._forward(self.weights, *self._joined(bags))[-1]
 
     @classmethod
-    def fit(cls, bags: list, labels: list, hidden: int = 16, steps: int = 400, rate: float = 0.02, decay: float = 1e-4):
+    def fit(cls, bags: list, labels: list, hidden: int = 16, steps: int = 150, rate: float = 0.04, decay: float = 1e-4):
         """Fit by Adam on all bags at once; the start is seeded, so refits agree."""
         import numpy as np
         x, starts, owner = cls._joined(bags)
