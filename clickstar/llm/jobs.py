@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import exact_dedup, mixing, near_dedup, packing, quality_classifier, quality_rules
-from clickstar.llm import repeats, secrets
+from clickstar.llm import exact_dedup, html_text, mixing, near_dedup, packing, personal_data
+from clickstar.llm import quality_classifier, quality_rules, repeats, secrets
 from clickstar.llm.common import ready
 
 
@@ -70,3 +70,19 @@ def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned quality score of every document."""
     return quality_classifier.classify_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_text(table(spark, tables_dir, "pages"))
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of each document: counts per known format, their digest and all spans."""
+    found = personal_data.personal_spans(table(spark, tables_dir, "documents"))
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    base = F.filter("found", lambda s: s["kind"] != "other")
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
