@@ -22,6 +22,9 @@ from clickstar.operators.graph import connected_components
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 40, 6  # misses a pair at the least similarity once in 190,000
+# Pairs whose signatures agree on fewer coordinates are not compared in full: six standard
+# deviations below what pairs at the least similarity agree on.
+LEAST_AGREEMENT = SIMILARITY - 6 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
 FINEST = -8  # darts earlier than 2^-8 come in one batch
 
 
@@ -95,26 +98,51 @@ def band_keys(signature, bands: int = BANDS):
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, content, bands): ``content`` is the hash of the weighted set, NULL without words."""
+    """(doc_id, content, bands, marks) of each text.
+
+    ``content`` is the hash of the weighted set, empty without words; ``marks`` has one
+    byte of each coordinate of the signature.
+    """
     def run(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
         for batch in batches:
-            contents, bands = [], []
+            contents, bands, marks = [], [], []
             for text in batch.column(1).to_pylist():
                 runs, counts = shingles(text)
                 if len(runs):
                     own = _mixed(runs + counts.astype(np.uint64))
                     contents.append(f"{int(own.sum()):x}-{int(np.bitwise_xor.reduce(_mixed(own))):x}")
-                    bands.append(band_keys(dart_signature(runs, counts)))
+                    signature = dart_signature(runs, counts)
+                    bands.append(band_keys(signature))
+                    marks.append((signature >> np.uint64(40)).astype(np.uint8).tobytes())
                 else:
                     contents.append("")
                     bands.append([])
+                    marks.append(b"")
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(contents, pa.string()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "content", "bands"])
+                [batch.column(0), pa.array(contents, pa.string()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(marks, pa.binary())], ["doc_id", "content", "bands", "marks"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, content string, bands array<long>")
+    return docs.mapInArrow(run, f"doc_id {kind}, content string, bands array<long>, marks binary")
+
+
+def likely_pairs(pairs: DataFrame, sketches: DataFrame, least: float = LEAST_AGREEMENT) -> DataFrame:
+    """The (src, dst) pairs whose signatures agree on a share of at least ``least``."""
+    def run(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                        for i in (2, 3))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["src", "dst"]).filter(
+                    pa.array((a == b).mean(axis=1) >= least))
+    kind = sketches.schema["doc_id"].dataType.simpleString()
+    first = sketches.select(F.col("doc_id").alias("src"), F.col("marks").alias("a"))
+    second = sketches.select(F.col("doc_id").alias("dst"), F.col("marks").alias("b"))
+    return (pairs.join(second, "dst").join(first, "src").select("src", "dst", "a", "b")
+            .mapInArrow(run, f"src {kind}, dst {kind}"))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -168,8 +196,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     shared = stored(buckets.join(heads, "band").select("band", "doc_id", "head"), "buckets")
     compared = shared.filter("doc_id != head").select(F.col("head").alias("src"), F.col("doc_id").alias("dst")).distinct()
     involved = shared.select("doc_id").distinct()
+    marks = stored(known.select("doc_id", "marks").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "marks")
     texts = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
-    links = stored(similar_pairs(compared, texts), "links")
+    links = stored(similar_pairs(likely_pairs(compared, marks), texts), "links")
 
     labels = connected_components(links)
     classed = (shared.join(labels, shared["doc_id"] == labels["node"], "left")
@@ -180,7 +209,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rest = (classed.join(other, "band").filter("label < _label").select(F.col("doc_id").alias("src"), "dst").distinct())
     swapped = compared.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     rest = rest.join(compared.unionByName(swapped), ["src", "dst"], "left_anti")
-    more = stored(similar_pairs(rest, texts), "more-links")
+    more = stored(similar_pairs(likely_pairs(rest, marks), texts), "more-links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))
 
