@@ -25,7 +25,7 @@ BANDS, ROWS = 40, 6  # misses a pair at the least similarity once in 190,000
 # Pairs whose signatures agree on fewer coordinates are not compared in full: six standard
 # deviations below what pairs at the least similarity agree on.
 LEAST_AGREEMENT = SIMILARITY - 6 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
-FINEST = -8  # darts earlier than 2^-8 come in one batch
+FINEST = 0  # darts earlier than 2^0 come in one batch
 
 
 def _mixed(h):
