@@ -13,13 +13,7 @@ REJECTION_REASONS = [NULL_PAYLOAD, INVALID_UTF8, INVALID_JSON, JSON_NULL]
 
 # JSON white space around a value.
 _WS = r"[ \t\n\r]*"
-# The text ends where its value ends: an object, array or string closes at the
-# end, or a literal (number, true, false, null) has no inner white space.
-_WHOLE_VALUE = rf'(?s)^{_WS}(?:\{{.*\}}|\[.*\]|".*"|[^\s{{\["]+){_WS}\z'
 _NULL_VALUE = rf"^{_WS}null{_WS}\z"
-# A JSON string literal, matched without backtracking (possessive loops).
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
 _OBJECT_START = rf"^{_WS}\{{"
 
 
@@ -28,35 +22,15 @@ def decode_payload(value: Column) -> Column:
     return value.cast("string")
 
 
-def _one_container(text: Column) -> Column:
-    """True unless the brackets outside string literals close the first value early.
+def is_strict_json(text: Column) -> Column:
+    """Whether a text is exactly one strict JSON value.
 
-    With strings removed only brackets are kept (a few per event); their depth
-    must return to zero exactly once, at the end, so ``{"a":1}}`` and ``{} {}``
-    fail while any single object or array passes.
-    """
-    brackets = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, ""), r"[^\[\]{}]", "")
-    walk = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed"), F.lit(False).alias("under")),
-        lambda acc, c: F.struct(
-            (acc["depth"] + F.when(c.isin("{", "["), 1).otherwise(-1)).alias("depth"),
-            (acc["closed"] + F.when(acc["depth"] + F.when(c.isin("{", "["), 1).otherwise(-1) == 0, 1)
-             .otherwise(0)).alias("closed"),
-            (acc["under"] | (acc["depth"] + F.when(c.isin("{", "["), 1).otherwise(-1) < 0)).alias("under")))
-    return (walk["depth"] == 0) & (walk["closed"] == 1) & ~walk["under"]
-
-
-def strict_json(text: Column) -> Column:
-    """The parsed variant of one strict JSON value, else NULL.
-
-    ``try_parse_json`` rejects single quotes, bare NaN and truncated text, but it
-    stops after the first value, so the text must also end where that value ends,
-    and an object or array must be the only one.
+    ``try_parse_json`` stops after the first value.  As the only element of an array
+    and as the only field of an object, a text parses both times just if nothing
+    follows its value: what one bracket lets pass, the other does not.
     """
-    container = text.rlike(r"^[ \t\n\r]*[\[{]")
-    whole = text.rlike(_WHOLE_VALUE) & (~container | _one_container(text))
-    return F.when(whole, F.try_parse_json(text))
+    return (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
 
 
 def rejection_reason(value: Column) -> Column:
@@ -70,7 +44,7 @@ def rejection_reason(value: Column) -> Column:
     text = value.cast("string")
     return (F.when(value.isNull(), F.lit(NULL_PAYLOAD))
             .when(~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
-            .when(strict_json(text).isNull(), F.lit(INVALID_JSON))
+            .when(~is_strict_json(text), F.lit(INVALID_JSON))
             .when(text.rlike(_NULL_VALUE), F.lit(JSON_NULL)))
 
 

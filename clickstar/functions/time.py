@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's timestamp range, 0001-01-01 to 9999-12-31 UTC, in microseconds.
+# Spark's timestamp range, from 0001-01-01 to before 10000-01-01 UTC, in microseconds.
 _MIN_MICROS = -62135596800000000
-_MAX_MICROS = 253402300799999999
+_END_MICROS = 253402300800000000
 
 LOCAL_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -19,7 +19,7 @@ def epoch_to_timestamp(epoch: Column, unit_seconds: float = 1000.0) -> Column:
     either ANSI setting.  Pass ``unit_seconds=1.0`` for epoch-second producers.
     """
     micros = (epoch / F.lit(float(unit_seconds))) * F.lit(1000000.0)
-    valid = ~F.isnan(epoch) & (micros >= F.lit(float(_MIN_MICROS))) & (micros <= F.lit(float(_MAX_MICROS)))
+    valid = ~F.isnan(epoch) & (micros >= F.lit(float(_MIN_MICROS))) & (micros < F.lit(float(_END_MICROS)))
     return F.when(valid, F.timestamp_micros(micros.cast("long")))
 
 

@@ -66,7 +66,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
     proportional to the fixed point of ``x = 1 + damping * P^T x``; iterating that
     needs no global sum per round and reads the previous round once, and the
     result is normalised at the end.  Convergence (relative L1 change below
-    ``tolerance``) is tested at each checkpoint, every ``check_every`` rounds.
+    ``tolerance``) is tested at each checkpoint, every ``check_every`` rounds;
+    raises if ``max_rounds`` rounds are not enough.
     """
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = weighted.groupBy("src").agg(F.sum("w").alias("_out"))
@@ -86,6 +87,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
                             .agg(F.sum(F.abs(F.col("x") - F.col("_old"))), F.sum("x")).first())
             if not total or delta <= tolerance * total:
                 break
+    else:
+        raise RuntimeError(f"page rank did not converge in {max_rounds} rounds")
     total = x.agg(F.sum("x"))
     return x.select(F.col("node").alias("page"), (F.col("x") / total.scalar()).alias("rank"))
 

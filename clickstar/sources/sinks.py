@@ -14,12 +14,10 @@ from clickstar.sources.topics import KafkaSettings, sink_options
 def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a batch as partition ``batch_id=N`` of the table at ``path``.
 
-    Dynamic partition overwrite replaces only that batch's partition, so a
-    replayed or rerun batch never duplicates rows and other batches stay.
+    Only that batch's partition is replaced, also by no rows at all, so a replayed
+    or rerun batch never duplicates or leaves rows and other batches stay.
     """
-    (df.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
 class ParquetStarSink:
@@ -45,7 +43,9 @@ class ParquetStarSink:
         return df.drop("batch_id")
 
     def exists(self, table: str) -> bool:
-        return os.path.isdir(self.path(table))
+        context = SparkSession.active().sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
 
 
 class JdbcStarSink:

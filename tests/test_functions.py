@@ -183,3 +183,16 @@ def test_wide_view_id(spark, sf01):
     assert dict(ids.dtypes)["v"] == "bigint"
     assert ids.select("s").distinct().count() == ids.select("s", "v").distinct().count() == \
         ids.select("v").distinct().count()
+
+
+def test_texts_with_more_than_one_json_value_are_rejected(spark):
+    from clickstar.functions.payload import is_strict_json
+    texts = ['{"a":1}', ' "a" ', "1", "null", '"a" "b"', '"a","b"', '{"a":1}}', "{} {}", "1],[2", '1,"w":2', "", "{'a':1}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_strict_json(F.col("t")).alias("ok"))
+    assert [r["t"] for r in rows.collect() if r["ok"]] == texts[:4]
+
+
+def test_the_year_10000_is_out_of_range(spark):
+    from clickstar.functions.time import epoch_to_timestamp
+    row = spark.range(1).select(epoch_to_timestamp(F.lit(253402300800000.0)).isNull().alias("none")).first()
+    assert row["none"]

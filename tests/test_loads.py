@@ -167,3 +167,16 @@ def test_stream_into_jdbc_appends_per_batch(spark, sf01):
     once = jobs.dim_store_job(spark, sf01).count()
     assert once < stores.count() <= 3 * once
     assert stores.select("STORE_ID").distinct().count() == once
+
+
+def test_rerun_without_rows_and_a_folder_given_as_url(spark, tmp_path):
+    from clickstar.sources.sinks import ParquetStarSink
+    sink = ParquetStarSink(f"file://{tmp_path}")
+    assert not sink.exists("dim_user")
+    rows = spark.range(3)
+    sink.write("dim_user", rows.limit(0), 0)
+    sink.write("dim_user", rows, 1)
+    assert sink.exists("dim_user") and sink.read(spark, "dim_user").count() == 3
+    assert sink.read(spark, "dim_user", before_batch=1).count() == 0
+    sink.write("dim_user", rows.limit(0), 1)
+    assert sink.read(spark, "dim_user").count() == 0
