@@ -25,6 +25,7 @@ BANDS, ROWS = 40, 6  # misses a pair at the least similarity once in 190,000
 # Pairs whose signatures agree on fewer coordinates are not compared in full: six standard
 # deviations below what pairs at the least similarity agree on.
 LEAST_AGREEMENT = SIMILARITY - 6 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
+HEADS = 4  # orders by which buckets choose the member that all others are compared with first
 FINEST = 0  # darts earlier than 2^0 come in one batch
 
 
@@ -67,7 +68,7 @@ def dart_signature(runs, counts, size: int = BANDS * ROWS):
     copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     units = _mixed(np.repeat(runs, counts) + copy.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     until = max(FINEST, int(np.ceil(np.log2(size * (np.log(size) + 2) / len(units)))))
-    times, darts, span = [], [], FINEST
+    found, span = [], FINEST
     while True:
         while span <= until:
             begin, end = (0.0 if span == FINEST else 2.0 ** (span - 1)), 2.0 ** span
@@ -78,14 +79,15 @@ def dart_signature(runs, counts, size: int = BANDS * ROWS):
             thrown = np.searchsorted(_dart_counts(width), (cell >> np.uint64(11)) * 2.0 ** -53)
             turn = np.arange(thrown.sum()) - np.repeat(np.cumsum(thrown) - thrown, thrown)
             dart = _mixed(np.repeat(cell, thrown) + (turn + 1).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
-            darts.append(dart)
-            times.append(begin + width * (np.repeat(part, thrown) + (_mixed(dart) >> np.uint64(11)) * 2.0 ** -53))
+            time = begin + width * (np.repeat(part, thrown) + (_mixed(dart) >> np.uint64(11)) * 2.0 ** -53)
+            # Coordinate, then time: positive floats sort as their bits do, and a dart's time tells it from others.
+            found.append((dart % np.uint64(size) << np.uint64(52)) | (time.view(np.uint64) >> np.uint64(12)))
             span += 1
-        dart, time = np.concatenate(darts), np.concatenate(times)
-        order = np.argsort(time)
-        filled, first = np.unique(dart[order] % np.uint64(size), return_index=True)
-        if len(filled) == size:
-            return dart[order][first]
+        keys = np.sort(np.concatenate(found))
+        coordinate = keys >> np.uint64(52)
+        first = np.flatnonzero(np.append(True, coordinate[1:] != coordinate[:-1]))
+        if len(first) == size:
+            return _mixed(keys[first])
         until += 1
 
 
@@ -178,7 +180,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     in one class; other columns are ignored; an empty table gives an empty result.
 
     Documents of equal weighted sets are one from the start.  In each bucket every
-    member is compared with the smallest first.  Then only members of a bucket that
+    member is compared with one of them, its head, first; as several orders choose the
+    heads, a text far from one head of a large group meets others.  Then only members of a bucket that
     are still in different classes are compared with each other, all of them, so no
     link that matters is lost, and a large group of copies costs one comparison each.
 
@@ -192,9 +195,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     members = stored(known.select("doc_id", "content").join(ones, "content").select("doc_id", "one"), "members")
     alone = members.filter("doc_id = one").select("doc_id").distinct()
     buckets = (known.join(alone, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct())
-    heads = buckets.groupBy("band").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    order = F.xxhash64("doc_id", F.pmod("band", F.lit(HEADS)))
+    heads = buckets.groupBy("band").agg(F.min_by("doc_id", order).alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     shared = stored(buckets.join(heads, "band").select("band", "doc_id", "head"), "buckets")
-    compared = shared.filter("doc_id != head").select(F.col("head").alias("src"), F.col("doc_id").alias("dst")).distinct()
+    compared = (shared.filter("doc_id != head")
+                .select(F.least("head", "doc_id").alias("src"), F.greatest("head", "doc_id").alias("dst")).distinct())
     involved = shared.select("doc_id").distinct()
     marks = stored(known.select("doc_id", "marks").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "marks")
     texts = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
