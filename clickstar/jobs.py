@@ -525,18 +525,14 @@ def star_files_export_job(spark, tables_dir):
 
 
 def star_load_new_keys_job(spark, tables_dir):
-    """Load into a copy of the stored warehouse appending only new dimension keys."""
-    work = session.new_work_dir(spark, "star_load_new_keys")
-    sink = ParquetStarSink(work)
-    stored_users = warehouse(spark, tables_dir, "users")
-    stored_devices = warehouse(spark, tables_dir, "devices")
-    empty = {t: empty_like(batch_star(spark, tables_dir)[t]) for t in ("dim_product", "dim_store", "dim_date")}
-    stored = {
-        "dim_user": loads.stored_dimension(sink, stored_users, "dim_user"),
-        "dim_device": loads.stored_dimension(sink, stored_devices, "dim_device"),
-        **{t: loads.stored_dimension(sink, df, t) for t, df in empty.items()},
-    }
-    written = loads.load_star_batch(curated(spark, tables_dir), 0, sink, mode=loads.NEW_KEYS, stored=stored)
+    """Append the local topic to a copy of the stored warehouse: new dimension keys and all facts.
+
+    Returns the rows appended per table.
+    """
+    sink = _parquet_sink(spark, "star_load_new_keys")
+    for table, name in (("dim_user", "users"), ("dim_device", "devices"), ("fact_view", "views")):
+        sink.write(table, warehouse(spark, tables_dir, name), 0)
+    written = loads.load_into_warehouse(curated(spark, tables_dir), 1, sink)
     return spark.createDataFrame([(t, n) for _, t, n in written], "table_name STRING, appended_rows BIGINT")
 
 

@@ -110,6 +110,18 @@ def stored_dimension(sink, initial: DataFrame, table: str):
     return rows
 
 
+def load_into_warehouse(curated: DataFrame, batch_id: int, sink) -> list[tuple[int, str, int]]:
+    """Append a batch to the tables that ``sink`` holds: new dimension keys and all facts.
+
+    A dimension row is appended only if no earlier batch stored its key, so
+    loading the same events again as another batch appends facts alone.
+    """
+    def earlier(table):
+        return lambda batch: sink.read(curated.sparkSession, table, before_batch=batch)
+    stored = {table: earlier(table) for table in DIMENSION_KEYS if sink.exists(table)}
+    return load_star_batch(curated, batch_id, sink, mode=NEW_KEYS, stored=stored)
+
+
 def rewrite_without_duplicates(facts: DataFrame, target: str) -> int:
     """Write one row per distinct fact row as a new table at ``target``; return its rows.
 

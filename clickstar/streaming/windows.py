@@ -38,15 +38,21 @@ def windowed_view_counts(records: DataFrame) -> DataFrame:
     Events without time or store, and times that cannot be right (before 2000 or
     over five minutes ahead of arrival), are left out; re-deliveries are dropped
     within the watermark.
+
+    An event ahead of its arrival is remembered until its copies are dropped too,
+    at a time before its arrival, so that a wrong clock does not move the watermark.
     """
-    t = F.col("event_time")
+    t, slack = F.col("event_time"), F.expr("INTERVAL 5 MINUTES")
+    ahead = t > F.col("record_time") + slack
     views = (streamed_views(records)
              .filter(t.isNotNull() & F.col("store_id").isNotNull()
-                     & (t >= F.lit("2000-01-01 00:00:00").cast("timestamp"))
-                     & (t <= F.col("record_time") + F.expr("INTERVAL 5 MINUTES")))
-             .withWatermark("event_time", WINDOW_WATERMARK)
-             .dropDuplicatesWithinWatermark(["_dedup_key"]))
-    counts = views.groupBy(F.window("event_time", WINDOW).alias("w"),
+                     & (t >= F.lit("2000-01-01 00:00:00").cast("timestamp")))
+             .withColumn("_ahead", F.coalesce(ahead, F.lit(True)))
+             .withColumn("_seen", F.when(ahead, F.col("record_time") - slack).otherwise(t))
+             .withWatermark("_seen", WINDOW_WATERMARK)
+             .dropDuplicatesWithinWatermark(["_dedup_key"])
+             .filter("NOT _ahead"))
+    counts = views.groupBy(F.window("_seen", WINDOW).alias("w"),
                            surrogate_key(F.col("store_id")).alias("store_id")).agg(F.count(F.lit(1)).alias("views"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "store_id", "views")

@@ -80,6 +80,22 @@ def test_new_keys_load_is_idempotent(spark, sf01):
     assert second["fact_view"] == cur.count()
 
 
+def test_warehouse_load_appends_new_keys_and_all_facts(spark, odd):
+    sink = ParquetStarSink(tempfile.mkdtemp())
+    stored = {"dim_user": "users", "dim_device": "devices", "fact_view": "views"}
+    before = {table: jobs.warehouse(spark, odd, name) for table, name in stored.items()}
+    for table, df in before.items():
+        sink.write(table, df, 0)
+    cur = jobs.curated(spark, odd)
+    first, second = ({t: n for _, t, n in loads.load_into_warehouse(cur, batch, sink)} for batch in (1, 2))
+    assert first == {r.table_name: r.appended_rows for r in jobs.star_load_new_keys_job(spark, odd).collect()}
+    assert first["dim_user"] == jobs.dim_user_new_keys_job(spark, odd).count()
+    assert first["dim_device"] == jobs.dim_device_new_keys_job(spark, odd).count()
+    assert second == {t: cur.count() if t == "fact_view" else 0 for t in STAR_TABLES}
+    for table, df in before.items():
+        assert sink.read(spark, table).count() == df.count() + first[table] + second[table]
+
+
 def test_jdbc_append_keeps_every_row(spark, sf01):
     target = JdbcTarget(url=f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true",
                         driver="org.apache.derby.jdbc.EmbeddedDriver", password="s3cret")

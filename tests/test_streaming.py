@@ -58,6 +58,19 @@ def test_windowed_counts_drop_late_rows_and_copies(spark):
     assert (T0 + dt.timedelta(minutes=400), 3) not in got
 
 
+def test_copy_of_an_event_ahead_of_its_arrival_is_not_counted(spark):
+    work = tempfile.mkdtemp()
+    write_batches(spark, f"{work}/topic", [
+        [(1, event("a", 30)), (2, event("b", 2))],
+        [(31, event("a", 30)), (32, event("c", 32))],            # by now "a" could be right
+        [(401, event("d", 400))],
+    ])
+    stream = read_record_stream(spark, f"{work}/topic", max_files_per_trigger=1)
+    run(windows.windowed_view_counts(stream), work, "out")
+    got = {r.window_start: r.views for r in spark.read.parquet(f"{work}/out").collect()}
+    assert got == {T0: 1, T0 + dt.timedelta(minutes=30): 1}
+
+
 def test_dedup_stream_keeps_first_copy(spark):
     work = tempfile.mkdtemp()
     write_batches(spark, f"{work}/topic", [
