@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickstar.llm.common import ready, text_or_empty
 
 PASSAGE_CHARS = 600
-TRAINING_DOCUMENTS = 3000  # labelled documents the model is fitted on, at most
+TRAINING_DOCUMENTS = 8000  # labelled documents the model is fitted on, at most
 KEEP_FROM = 0.3
 # Kinds of characters whose shares describe a passage; the rest are letters beyond ASCII.
 KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".,;:", "!?", "|<>",
@@ -74,7 +74,7 @@ class AttentionModel:
         return self._forward(self.weights, *self._joined(bags))[-1]
 
     @classmethod
-    def fit(cls, bags: list, labels: list, hidden: int = 16, steps: int = 150, rate: float = 0.04, decay: float = 1e-4):
+    def fit(cls, bags: list, labels: list, hidden: int = 16, steps: int = 400, rate: float = 0.04, decay: float = 1e-4):
         """Fit by Adam on all bags at once; the start is seeded, so refits agree."""
         import numpy as np
         x, starts, owner = cls._joined(bags)
