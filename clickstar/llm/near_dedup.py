@@ -5,7 +5,8 @@ Hashed darts fall on the plane of all such runs, at the same places for every
 document.  A document catches the darts within its weights; per coordinate the
 earliest one is its signature, and two documents agree on a coordinate with the
 probability of their weighted Jaccard similarity.  Documents that agree on a whole
-band of coordinates are compared in full.
+band of coordinates are joined into candidate groups, within which texts are
+compared in full, block by block.
 """
 
 from __future__ import annotations
@@ -22,10 +23,9 @@ from clickstar.operators.graph import connected_components
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 40, 6  # misses a pair at the least similarity once in 190,000
-# Pairs whose signatures agree on fewer coordinates are not compared in full: six standard
-# deviations below what pairs at the least similarity agree on.
-LEAST_AGREEMENT = SIMILARITY - 6 * (SIMILARITY * (1 - SIMILARITY) / (BANDS * ROWS)) ** 0.5
-HEADS = 4  # orders by which buckets choose the member that all others are compared with first
+BLOCK_DOCUMENTS, BLOCK_CHARS = 128, 8_000_000  # a candidate group is dealt into blocks of about this size
+VISITORS = 16  # blocks of documents that are compared with one block at a time
+PIVOTS = 16  # documents of a large candidate group that every block of it sees
 FINEST = 0  # darts earlier than 2^0 come in one batch
 
 
@@ -100,90 +100,143 @@ def band_keys(signature, bands: int = BANDS):
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, content, bands, marks) of each text.
-
-    ``content`` is the hash of the weighted set, empty without words; ``marks`` has one
-    byte of each coordinate of the signature.
-    """
+    """(doc_id, content, bands) of each text; ``content`` is the hash of the weighted set, empty without words."""
     def run(batches: Iterator) -> Iterator:
         import numpy as np
         import pyarrow as pa
         for batch in batches:
-            contents, bands, marks = [], [], []
+            contents, bands = [], []
             for text in batch.column(1).to_pylist():
                 runs, counts = shingles(text)
                 if len(runs):
                     own = _mixed(runs + counts.astype(np.uint64))
                     contents.append(f"{int(own.sum()):x}-{int(np.bitwise_xor.reduce(_mixed(own))):x}")
-                    signature = dart_signature(runs, counts)
-                    bands.append(band_keys(signature))
-                    marks.append((signature >> np.uint64(40)).astype(np.uint8).tobytes())
+                    bands.append(band_keys(dart_signature(runs, counts)))
                 else:
                     contents.append("")
                     bands.append([])
-                    marks.append(b"")
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(contents, pa.string()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(marks, pa.binary())], ["doc_id", "content", "bands", "marks"])
+                [batch.column(0), pa.array(contents, pa.string()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "content", "bands"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, content string, bands array<long>, marks binary")
+    return docs.mapInArrow(run, f"doc_id {kind}, content string, bands array<long>")
 
 
-def likely_pairs(pairs: DataFrame, sketches: DataFrame, least: float = LEAST_AGREEMENT) -> DataFrame:
-    """The (src, dst) pairs whose signatures agree on a share of at least ``least``."""
-    def run(batches: Iterator) -> Iterator:
+class Comparison:
+    """Weighted Jaccard similarity of any text to all of a block of texts at once."""
+
+    def __init__(self, texts: list[str]):
         import numpy as np
-        import pyarrow as pa
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                        for i in (2, 3))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["src", "dst"]).filter(
-                    pa.array((a == b).mean(axis=1) >= least))
-    kind = sketches.schema["doc_id"].dataType.simpleString()
-    first = sketches.select(F.col("doc_id").alias("src"), F.col("marks").alias("a"))
-    second = sketches.select(F.col("doc_id").alias("dst"), F.col("marks").alias("b"))
-    return (pairs.join(second, "dst").join(first, "src").select("src", "dst", "a", "b")
-            .mapInArrow(run, f"src {kind}, dst {kind}"))
-
-
-def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """The (src, dst) pairs whose texts have a weighted Jaccard similarity of at least ``least``."""
-    def run(batches: Iterator) -> Iterator:
+        units = [self._units(text) for text in texts]
+        self.sizes = np.array([len(u) for u in units])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.known, self.ids = np.unique(np.concatenate(units), return_inverse=True)
+
+    @staticmethod
+    def _units(text: str):
+        """One hash for the first occurrence of a run, one for the second, ..."""
         import numpy as np
-        import pyarrow as pa
-        seen = (None, None)
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                if seen[0] != a:
-                    seen = (a, shingles(a))
-                (x, n), (y, m) = seen[1], shingles(b)
-                _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-                both = np.minimum(n[i], m[j]).sum()
-                keep.append(bool(both >= least * (n.sum() + m.sum() - both)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["src", "dst"]).filter(pa.array(keep, pa.bool_()))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    first = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("a"))
-    second = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("b"))
-    return (pairs.join(second, "dst").join(first, "src").select("src", "dst", "a", "b")
-            .mapInArrow(run, f"src {kind}, dst {kind}"))
+        runs, counts = shingles(text)
+        copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        return _mixed(np.repeat(runs, counts) + copy.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+    def similar(self, text: str, least: float = SIMILARITY):
+        """Positions of the texts that are at least ``least`` similar to ``text``."""
+        import numpy as np
+        units = self._units(text)
+        at = np.minimum(np.searchsorted(self.known, units), len(self.known) - 1)
+        held = np.zeros(len(self.known), np.int64)
+        held[at[self.known[at] == units]] = 1
+        both = np.add.reduceat(held[self.ids], self.starts)
+        return np.flatnonzero(both >= least * (self.sizes + len(units) - both))
+
+
+def linked_in_block(table):
+    """(src, dst) from one document of each class of a block to every document of the class."""
+    import pyarrow as pa
+    ids, texts = table["doc_id"].to_pylist(), table["text"].to_pylist()
+    block, root = Comparison(texts), [None] * len(ids)
+    for first in range(len(ids)):
+        if root[first] is None:
+            root[first], reached = first, [first]
+            while reached:
+                for other in block.similar(texts[reached.pop()]):
+                    if root[other] is None:
+                        root[other] = first
+                        reached.append(other)
+    kind = table.schema.field("doc_id").type
+    return pa.table({"src": pa.array([ids[i] for i in root], kind), "dst": pa.array(ids, kind),
+                     "blocks": table["blocks"]})
+
+
+def linked_to_visitors(table):
+    """(src, dst) labels of different classes with a link between a visitor and a resident of a block."""
+    import pyarrow as pa
+    rows = table.select(["label", "text", "visits"]).to_pylist()
+    residents, found = [r for r in rows if not r["visits"]], set()
+    if residents:
+        block = Comparison([r["text"] for r in residents])
+        for row in rows:
+            if row["visits"]:
+                found |= {(row["label"], residents[i]["label"]) for i in block.similar(row["text"])}
+    found = [pair for pair in found if pair[0] != pair[1]]
+    kind = table.schema.field("label").type
+    return pa.table({"src": pa.array([a for a, _ in found], kind), "dst": pa.array([b for _, b in found], kind)})
+
+
+def classes_of_groups(candidates: DataFrame) -> DataFrame:
+    """(node, label) of the documents of candidate groups, linked by full comparison of their texts.
+
+    ``candidates`` (group, doc_id, text) is read more than once and must be a stored
+    table.  Each group is dealt into blocks.  Documents are compared within their
+    block and with a few pivots that all blocks see, which joins most of a large
+    group.  Documents outside the largest class so far then visit every block.  So
+    every two documents of a group are compared unless they are in one class already,
+    and a task holds a bounded number of texts and returns one link for each at most.
+    """
+    kind = candidates.schema["doc_id"].dataType.simpleString()
+    sizes = candidates.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars"))
+    sizes = sizes.select("group", "n", F.greatest(F.ceil(F.col("n") / BLOCK_DOCUMENTS),
+                                                  F.ceil(F.col("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
+    dealt = candidates.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    pivot = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), "n") < PIVOTS
+    seen = dealt.withColumn("block", F.explode(F.when(pivot, every).otherwise(F.array("block"))))
+    links = stored(seen.groupBy("group", "block").applyInArrow(linked_in_block, f"src {kind}, dst {kind}, blocks int"), "links")
+    settled = links.filter("blocks = 1").select(F.col("dst").alias("node"), F.col("src").alias("label"))
+
+    joined = connected_components(links.filter("blocks > 1"))
+    large = dealt.filter("blocks > 1")
+    labels = stored(large.select("group", "doc_id").join(joined, F.col("doc_id") == F.col("node"), "left")
+                    .select("group", F.col("doc_id").alias("node"), F.coalesce("label", "doc_id").alias("label")), "labels")
+    counts = labels.groupBy("group", "label").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
+    shelf = (F.col("block") / VISITORS).cast("int")
+    shelves = F.sequence(F.lit(0), ((F.col("blocks") - 1) / VISITORS).cast("int"))
+    housed = (large.join(labels.select(F.col("node").alias("doc_id"), "label"), "doc_id").join(largest, "group")
+              .select("group", "label", "largest", "text", "block", "blocks"))
+    residents = housed.select("group", "block", F.explode(shelves).alias("shelf"), "label", "text", F.lit(False).alias("visits"))
+    visitors = (housed.filter("label != largest")
+                .select("group", F.explode(every).alias("block"), shelf.alias("shelf"), "label", "text", F.lit(True).alias("visits")))
+    met = (residents.unionByName(visitors).groupBy("group", "block", "shelf")
+           .applyInArrow(linked_to_visitors, f"src {kind}, dst {kind}"))
+    merged = connected_components(met).withColumnRenamed("node", "_label").withColumnRenamed("label", "_merged")
+    return settled.unionByName(labels.join(merged, labels["label"] == merged["_label"], "left")
+                               .select("node", F.coalesce("_merged", "label").alias("label")))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per document with the class of near copies it belongs to.
 
-    Two documents are linked if they share a band and their similarity is at least
-    0.8; classes are the connected documents.  ``class_id`` is the smallest doc_id of
-    the class, whose document stays.  Texts without words form one class.  A NULL text
-    counts as empty; rows without ``doc_id`` are no class and stay; repeated rows are
-    in one class; other columns are ignored; an empty table gives an empty result.
+    Two documents are linked if their similarity is at least 0.8; classes are the
+    connected documents.  ``class_id`` is the smallest doc_id of the class, whose
+    document stays.  Texts without words form one class.  A NULL text counts as empty;
+    rows without ``doc_id`` are no class and stay; repeated rows are in one class;
+    other columns are ignored; an empty table gives an empty result.
 
-    Documents of equal weighted sets are one from the start.  In each bucket every
-    member is compared with one of them, its head, first; as several orders choose the
-    heads, a text far from one head of a large group meets others.  Then only members of a bucket that
-    are still in different classes are compared with each other, all of them, so no
-    link that matters is lost, and a large group of copies costs one comparison each.
+    Documents of equal weighted sets are one from the start.  Those that share bands,
+    directly or through others, form candidate groups, and only their texts are read
+    again, for the full comparison.
 
     Returns doc_id, class_id, class_size, kept.
     """
@@ -194,36 +247,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ones = known.groupBy("content").agg(F.min("doc_id").alias("one"))
     members = stored(known.select("doc_id", "content").join(ones, "content").select("doc_id", "one"), "members")
     alone = members.filter("doc_id = one").select("doc_id").distinct()
-    buckets = (known.join(alone, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")).distinct())
-    order = F.xxhash64("doc_id", F.pmod("band", F.lit(HEADS)))
-    heads = buckets.groupBy("band").agg(F.min_by("doc_id", order).alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = stored(buckets.join(heads, "band").select("band", "doc_id", "head"), "buckets")
-    compared = (shared.filter("doc_id != head")
-                .select(F.least("head", "doc_id").alias("src"), F.greatest("head", "doc_id").alias("dst")).distinct())
-    involved = shared.select("doc_id").distinct()
-    marks = stored(known.select("doc_id", "marks").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "marks")
-    texts = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
-    links = stored(similar_pairs(likely_pairs(compared, marks), texts), "links")
-
-    labels = connected_components(links)
-    classed = (shared.join(labels, shared["doc_id"] == labels["node"], "left")
-               .select("band", "doc_id", F.coalesce("label", "doc_id").alias("label")))
-    mixed = classed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    classed = stored(classed.join(mixed.select("band"), "band", "left_semi"), "open-buckets")
-    other = classed.select("band", F.col("doc_id").alias("dst"), F.col("label").alias("_label"))
-    rest = (classed.join(other, "band").filter("label < _label").select(F.col("doc_id").alias("src"), "dst").distinct())
-    swapped = compared.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    rest = rest.join(compared.unionByName(swapped), ["src", "dst"], "left_anti")
-    more = stored(similar_pairs(likely_pairs(rest, marks), texts), "more-links")
-    if not more.isEmpty():
-        labels = connected_components(links.unionByName(more))
+    buckets = known.join(alone, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
+    heads = buckets.groupBy("band").agg(F.min("doc_id").alias("src"), F.max("doc_id").alias("last")).filter("src < last")
+    meets = buckets.join(heads, "band").select("src", F.col("doc_id").alias("dst"))
+    groups = connected_components(meets).select(F.col("node").alias("doc_id"), F.col("label").alias("group"))
+    candidates = stored(texts.join(groups, "doc_id").groupBy("group", "doc_id").agg(F.min("text").alias("text")), "candidates")
 
+    labels = classes_of_groups(candidates)
     classes = stored(members.join(labels, members["one"] == labels["node"], "left")
-                     .select("doc_id", F.coalesce("label", "one").alias("class_id")), "classes")
-    sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
+                     .select("doc_id", F.coalesce("label", "one").alias("label")), "classes")
+    sizes = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     nameless = sketches.filter("doc_id IS NULL").select(
         "doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"))
-    return (classes.join(sizes, "class_id")
+    return (classes.join(sizes, "label")
             .select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))
             .unionByName(nameless))
 
