@@ -32,16 +32,18 @@ def message(belief: float, agreement: float) -> float:
 
 
 def tree_beliefs(own: list[float], parents: list[int], agreement: float) -> list[float]:
-    """Exact log-odds of all nodes of a tree: one pass upward, one downward.
+    """Exact log-odds of all nodes of one or more trees: one pass upward, one downward.
 
-    Parents come before their children; the root's parent is -1.
+    Parents come before their children; a root's parent is -1.
     """
     up, sent = list(own), [0.0] * len(own)
     for i in range(len(own) - 1, 0, -1):
-        sent[i] = message(up[i], agreement)
-        up[parents[i]] += sent[i]
+        if parents[i] >= 0:
+            sent[i] = message(up[i], agreement)
+            up[parents[i]] += sent[i]
     for i in range(1, len(own)):
-        up[i] += message(up[parents[i]] - sent[i], agreement)
+        if parents[i] >= 0:
+            up[i] += message(up[parents[i]] - sent[i], agreement)
     return up
 
 
