@@ -3,14 +3,15 @@
 Known formats are e-mail addresses, IP addresses, payment cards and phone numbers.
 They also label the tokens from which the field learns what personal data looks
 like.  Neighbouring tokens and, however far apart, tokens with the same digits or
-letters tend to have one label, so a number that is a phone number in one place is
-found again where it lacks its format.
+letters tend to have one label.  What matches a known format is certain, so a number
+that is a phone number in one place is found again where it lacks its format.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from clickstar.llm.fields import fit_field, loopy_beliefs
 TRAINING_DOCUMENTS = 2000  # documents the field is fitted on, at most
 SURE = 2.2  # log-odds from which a token is reported: nine to one
 NEAR = 40  # characters between neighbours of the chain
+CERTAIN = 20.0  # log-odds of what matches a known format
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -30,8 +32,13 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARKED = re.compile(r"[0-9@][^\x20\x09-\x0D]*")
 NO_DIGIT = re.compile(r"[^0-9]")
-# Weights before training: digits, separators, '+', '@', dots, letters, constant; agreement of neighbours and of equals.
-PRIOR = (0.0, 0.0, 1.0, 1.0, 0.0, -1.0, -2.0, 0.2, 1.0)
+DIGIT = re.compile(r"[0-9]")
+BETWEEN = re.compile(r"[\x20\xa0().,/_-]{0,3}")  # what may stand between two digits of one number
+NAME = re.compile(r"[A-Za-z0-9._%+-]{4,}")
+GROUP = re.compile(r"[(]?[0-9][0-9()./-]*")
+# Weights before training: digits, separators, '+', '@', dots, letters, plain word, constant; agreement of neighbours and
+# of equals.
+PRIOR = (0.0, 0.0, 1.0, 1.0, 0.0, -1.0, -8.0, -2.0, 0.2, 4.0)
 
 
 def luhn(digits: str) -> bool:
@@ -73,40 +80,150 @@ def marked_tokens(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def token_graph(text: str, tokens: list[tuple[int, int]]):
-    """Features of the tokens, and edges (node, node, kind): 0 for neighbours, 1 for equals."""
-    features, edges, last = [], [], {}
-    for i, (start, end) in enumerate(tokens):
+def covered_by(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether a stretch of text overlaps any of ``spans``."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def covered(start: int, end: int) -> bool:
+        i = bisect_right(ends, start)
+        return i < len(ends) and starts[i] < end
+    return covered
+
+
+def number_repeats(text: str, known: list) -> list[tuple[int, int, int]]:
+    """(start, end, index in ``known``) of further places with the digits of a known card or phone number.
+
+    The digits may be grouped in any way; a phone number may lack its country code or
+    have a zero in its place.
+    """
+    wanted: dict[str, int] = {}
+    for k, (kind, start, end) in enumerate(known):
+        if kind in ("card", "phone"):
+            digits = NO_DIGIT.sub("", text[start:end])
+            wanted.setdefault(digits, k)
+            for code in (1, 2, 3) if kind == "phone" else ():
+                if len(digits) - code >= 8:
+                    wanted.setdefault("0" + digits[code:], k)
+                    wanted.setdefault(digits[code:], k)
+    if not wanted:
+        return []
+    places, covered = [m.start() for m in DIGIT.finditer(text)], covered_by([(a, b) for _, a, b in known])
+    stream, sizes, found, i = "".join(text[p] for p in places), sorted(set(map(len, wanted)), reverse=True), [], 0
+    while i < len(places):
+        start, after = places[i], i + 1
+        for size in sizes if not text[start - 1:start].isalnum() else ():
+            k = wanted.get(stream[i:i + size])
+            if k is None:
+                continue
+            run = places[i:i + size]
+            end = run[-1] + 1
+            if (not text[end:end + 1].isalnum() and not covered(start, end)
+                    and all(BETWEEN.fullmatch(text, a + 1, b) for a, b in zip(run, run[1:]))):
+                opened = text[start - 1:start] == "(" and ")" in text[start:end]
+                found.append((start - opened, end, k))
+                after = i + size
+                break
+        i = after
+    return found
+
+
+def name_repeats(text: str, known: list) -> list[tuple[int, int, int]]:
+    """(start, end, index in ``known``) of further places with the name before the at sign of a known address."""
+    names: dict[str, int] = {}
+    for k, (kind, start, end) in enumerate(known):
+        if kind == "email":
+            names.setdefault(text[start:text.index("@", start)].strip("."), k)
+    if not names:
+        return []
+    covered, found = covered_by([(a, b) for _, a, b in known]), []
+    for m in NAME.finditer(text):
+        name = m[0].rstrip(".")
+        if name in names and not covered(m.start(), m.end()):
+            found.append((m.start(), m.start() + len(name), names[name]))
+    return found
+
+
+def token_graph(text: str, known: list):
+    """Nodes (start, end, source) in text order, their features, and edges (node, node, kind).
+
+    Edges of kind 0 join neighbours, those of kind 1 equals.
+    A node is a known match (source -1), a repeat of one (source: that match's node), or
+    another token with a digit or an at sign (source None), a number in groups being one.
+    Words that repeat nothing known could gain no evidence and are left out.
+    """
+    repeats = number_repeats(text, known)
+    numbered = covered_by([(a, b) for a, b, _ in repeats])
+    repeats += [x for x in name_repeats(text, known) if not numbered(x[0], x[1])]
+    taken = covered_by([(a, b) for _, a, b in known] + [(a, b) for a, b, _ in repeats])
+    others: list[tuple[int, int]] = []
+    grouped = False
+    for start, end in marked_tokens(text):
+        if taken(start, end):
+            grouped = False
+            continue
+        group = bool(GROUP.fullmatch(text[start:end].rstrip(".,;:!?")))
+        if group and grouped and text[others[-1][1]:start] == " ":
+            others[-1] = (others[-1][0], end)
+        else:
+            others.append((start, end))
+        grouped = group and text[end - 1] not in ".,;:!?"
+    nodes = sorted([(a, b, 0, -1) for _, a, b in known] + [(a, b, 1, k) for a, b, k in repeats]
+                   + [(a, b, 2, -1) for a, b in others])
+    at = {(a, b): n for n, (a, b, sort, _) in enumerate(nodes) if sort == 0}
+    features, edges, sources, last = [], [], [], {}
+    for n, (start, end, sort, k) in enumerate(nodes):
         token = text[start:end].strip(".,;:!?()[]\"'")
         digits = NO_DIGIT.sub("", token)
         letters = sum(map(str.isalpha, token))
-        features.append([min(len(digits), 20) / 10, min(sum(token.count(c) for c in "-()/"), 4) / 2, float("+" in token),
-                         float("@" in token), min(token.count("."), 4) / 2, min(letters, 20) / 10, 1.0])
-        if i and start - tokens[i - 1][1] <= NEAR:
-            edges.append((i - 1, i, 0))
-        same = digits if len(digits) >= 7 else token.lower()
-        if same in last and (i - 1 != last[same] or not edges or edges[-1][:2] != (i - 1, i)):
-            edges.append((last[same], i, 1))
-        last[same] = i
-    return features, edges
-
-
-def is_covered(span: tuple[int, int], known: list) -> bool:
-    return any(a < span[1] and span[0] < b for _, a, b in known)
+        features.append([min(len(digits), 20) / 10, min(sum(token.count(c) for c in "-()/"), 4) / 2,
+                         float("+" in text[start:end]), float("@" in token), min(token.count("."), 4) / 2,
+                         min(letters, 20) / 10, float(token.isalpha()), 1.0])
+        sources.append((-1, at[known[k][1:]] if sort == 1 else 0, None)[sort])
+        if n and start - nodes[n - 1][1] <= NEAR:
+            edges.append((n - 1, n, 0))
+        if sort == 1:
+            edges.append((sources[n], n, 1))
+            continue
+        same = digits if len(digits) >= 7 and not letters else token.lower()
+        if same in last:
+            edges.append((last[same], n, 1))
+        last[same] = n
+    return [(a, b, source) for (a, b, _, _), source in zip(nodes, sources)], features, edges
 
 
 def fit_tokens(texts: list[str]):
-    """Token weights and agreements, learned from the known formats in ``texts``."""
+    """Token weights and agreements, learned from the known formats in ``texts``.
+
+    Repeats of known matches have no label: they lack the format, but may well be personal.
+    """
     features, labels, edges = [], [], []
     for text in texts:
-        known, tokens = known_spans(text), marked_tokens(text)
-        rows, links = token_graph(text, tokens)
-        edges += [(a + len(labels), b + len(labels), k) for a, b, k in links]
-        features += rows
-        labels += [int(is_covered(t, known)) for t in tokens]
+        nodes, rows, links = token_graph(text, known_spans(text))
+        at = {}
+        for n, ((_, _, source), row) in enumerate(zip(nodes, rows)):
+            if source is None or source < 0:
+                at[n] = len(labels)
+                features.append(row)
+                labels.append(int(source is not None))
+        edges += [(at[a], at[b], k) for a, b, k in links if a in at and b in at]
     return fit_field(features, labels, edges, PRIOR) if labels else (list(PRIOR[:-2]), list(PRIOR[-2:]))
 
 
+def field_spans(text: str, known: list, weights: list[float], agreements: list[float]) -> list[tuple[int, int]]:
+    """What the field finds in ``text`` besides the ``known`` matches."""
+    nodes, features, edges = token_graph(text, known)
+    own = [CERTAIN if source == -1 else sum(w * x for w, x in zip(weights, row))
+           for (_, _, source), row in zip(nodes, features)]
+    beliefs = loopy_beliefs(own, [(a, b, agreements[k]) for a, b, k in edges])
+    return [(a, b) for (a, b, source), belief in zip(nodes, beliefs) if source != -1 and belief > SURE]
+
+
 def personal_spans(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Personal data of every document as (kind, start, end), by kind, then start.
 
@@ -127,11 +244,8 @@ def personal_spans(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame
     def spans(text: str) -> list[dict]:
         if not MARKED.search(text):
             return []
-        known, tokens = known_spans(text), marked_tokens(text)
-        features, edges = token_graph(text, tokens)
-        own = [sum(w * x for w, x in zip(weights, row)) for row in features]
-        beliefs = loopy_beliefs(own, [(a, b, agreements[k]) for a, b, k in edges])
-        more = [("other", *t) for t, belief in zip(tokens, beliefs) if belief > SURE and not is_covered(t, known)]
+        known = known_spans(text)
+        more = [("other", *span) for span in field_spans(text, known, weights, agreements)]
         return [{"kind": k, "start": a, "end": b} for k, a, b in known + more]
 
     def run(batches: Iterator) -> Iterator:
