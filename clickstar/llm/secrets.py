@@ -26,21 +26,27 @@ FORMATS = {
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 
-# character class: (pattern of the whole string, entropy in bits of a window that random strings reach)
+# character class: (pattern of the whole string, entropy in bits of a window that random strings reach).
+# Digits alone need no class: any 16 of them in a row have the known format "hex".
 CLASSES = {
-    "digits": (r"^[0-9]+$", 9.0),
     "hex": (r"^[0-9A-Fa-f]+$", 2.9),
     "alphanumeric": (r"^[0-9A-Za-z]+$", 3.7),
     "base64": (r"^[A-Za-z0-9+/_=-]+$", 3.7),
 }
 
+# What words and identifiers lack: a lone capital before another one, and a capitalised part without a vowel that is no
+# common abbreviation.  Strings of one case have neither.
+NO_WORD = (r"(?:(?<=[a-z])[BCE-HJL-W](?=[A-Z][a-z])"
+           r"|(?!(?:Bg|Btn|Cfg|Cmd|Css|Csv|Ctx|Db|Dns|Fn|Gb|Html|Https?|Js|Jdbc|Json|Jvm|Kb|Mb|Mgr|Ms|Msg|Ns|Pdf|Png|Ptr|Rdd"
+           r"|Sql|Src|Ssl|Str|Svg|Tcp|Tls|Tmp|Txt|Xml)(?![a-z]))[B-DF-HJ-NP-TV-XZ][b-df-hj-np-tv-xz]+(?![a-z]))")
+
 # Strings that look random or long but are no secrets: plain words, identifiers, paths, placeholders.
 ALLOWED = (
-    r"^[^0-9]*$",
+    rf"^(?!.*{NO_WORD})[^0-9]*$",
     r"^[^A-Za-z]*$",
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
     r"^/?[A-Za-z0-9_-]{1,15}(/[A-Za-z0-9_-]{1,15})+/?$",
-    r"^[A-Za-z]+([_-]+[A-Za-z]+)*[_-]*[0-9]{1,4}$",
+    rf"^(?!.*{NO_WORD})[A-Za-z]+([_-]+[A-Za-z]+)*[_-]*[0-9]{{1,4}}$",
     r"(?i)example|placeholder|changeme|abcdef|123456|xxxx",
 )
 
