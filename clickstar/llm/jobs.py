@@ -1,7 +1,7 @@
 """Corpus jobs: each takes a session and a folder of tables and returns a DataFrame.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality) and ``pages`` (page_id, url, html) as Parquet tables.
+quality, toxic) and ``pages`` (page_id, url, html) as Parquet tables.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import exact_dedup, html_text, mixing, near_dedup, packing, personal_data
-from clickstar.llm import quality_classifier, quality_rules, repeats, secrets
+from clickstar.llm import divergence, exact_dedup, html_text, mixing, near_dedup, packing, personal_data
+from clickstar.llm import quality_classifier, quality_rules, repeats, secrets, toxicity
 from clickstar.llm.common import ready
 
 
@@ -72,6 +72,16 @@ def quality_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_classifier.classify_quality(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
 
 
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned toxicity score of every document."""
+    return toxicity.classify_toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def source_divergence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each language's sources are apart, and the terms that mark each source."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_text.extract_text(table(spark, tables_dir, "pages"))
