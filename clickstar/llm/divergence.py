@@ -20,7 +20,7 @@ from clickstar.llm.common import ready, stored
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 SCALE = 1_000_000_000  # shares are whole billionths
-RANGE_TERMS = 50_000  # terms of one transducer, about
+RANGE_TERMS = 20_000  # terms of one transducer, about
 TALLY_BYTES = 32_000_000  # text that is counted at once
 
 
@@ -185,7 +185,7 @@ def _recounted(bases: list[int]):
                 if learnt:
                     base = bases[part]
                     for lang in sorted(learnt, key=str.encode):
-                        machines[lang] = (base, Transducer(learnt[lang]))
+                        machines[lang] = (base, Transducer(sorted(learnt[lang])))
                         base += len(learnt[lang])
                     learnt = {}
                 lang, term = piece.column("lang").dictionary_encode(), piece.column("term").dictionary_encode()
@@ -224,63 +224,64 @@ def recount(texts: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     numbers = {r["part"]: i for i, r in enumerate(ranges)}
     number = F.element_at(F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]), F.col("part")) if numbers else F.lit(0)
     numbered = terms.withColumn("part", number)
-    rows = (texts.mapInArrow(_range_counts(ends), "part int, lang string, source string, term string, n long")
-            .unionByName(numbered.select("part", "lang", F.lit("").alias("source"), "term", F.lit(None).cast("long").alias("n"))))
-    first = F.when(F.col("n").isNull(), F.struct("lang", "term"))  # only the vocabulary's rows need an order
-    counted = (rows.repartition(max(len(ranges), 1), "part")
-               .sortWithinPartitions("part", F.col("n").isNotNull(), first)
+    found = (texts.mapInArrow(_range_counts(ends), "part int, lang string, source string, term string, n long")
+             .groupBy("part", "lang", "source", "term").agg(F.sum("n").alias("n")))
+    rows = found.unionByName(numbered.select("part", "lang", F.lit("").alias("source"), "term", F.lit(None).cast("long").alias("n")))
+    counted = (rows.repartition(max(len(ranges), 1), "part").sortWithinPartitions(F.col("part") * 2 + F.col("n").isNotNull().cast("int"))
                .mapInArrow(_recounted(bases), "lang string, source string, place long, n long"))
     in_part = Window.partitionBy("part").orderBy("lang", "term")
     base = F.element_at(F.array(*map(F.lit, bases or [0])), F.col("part") + 1)
     places = numbered.select((base + F.row_number().over(in_part) - 1).cast("long").alias("place"), "term")
-    return stored(counted.groupBy("lang", "source", "place").agg(F.sum("n").alias("n")), "recount"), places
+    return stored(counted, "recount"), places
+
+
+def _whole(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
-    """1 + the smoothed share of ``n`` in whole billionths; NULL without terms."""
-    top = F.lit(SCALE).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)")
-    return F.when(terms > 0, F.call_function("div", top, F.nullif(total + terms, F.lit(0)).cast("decimal(19,0)")) + 1)
+    """1 + the smoothed share of ``n`` in whole billionths; NULL without terms.
+
+    Divided in two steps, which is exact for up to 9e13 occurrences.
+    """
+    of, first, then = F.nullif(total + terms, F.lit(0)), F.lit(10_000), F.lit(SCALE // 10_000)
+    return F.when(terms > 0, _whole((n + 1) * first, of) * then + _whole((n + 1) * first % of * then, of) + 1)
 
 
 def gap(p: Column, q: Column) -> Column:
     """Squared distance of two shares over the second, rounded down."""
-    return F.call_function("div", (p - q) * (p - q), q)
+    return _whole((p - q) * (p - q), q)
 
 
-def _pairs(groups: DataFrame, counts: DataFrame) -> DataFrame:
+def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
     """(lang, source, item, value) for each two sources of a language, summed over the whole vocabulary.
 
     Most terms are missing in one of two sources.  Their share there is the same for all,
     so they are summed from how many terms a source holds how often; only terms that both
     hold are looked at one by one.
     """
-    often = counts.groupBy("lang", "source", "n").agg(F.count(F.lit(1)).alias("k"))
-    sized = groups.withColumn("none", share(F.lit(0).cast("long"), F.col("total"), F.col("terms")))
-    shares = often.join(groups, ["lang", "source"]).select("lang", "source", share(F.col("n"), F.col("total"), F.col("terms")).alias("p"), "k")
-    other = sized.select("lang", F.col("source").alias("item"), F.col("none").alias("q0"))
-    alone = (shares.join(other, "lang").filter("source != item").groupBy("lang", "source", "item")
+    zero, p, q, p0, q0 = F.lit(0).cast("long"), F.col("a.p"), F.col("b.p"), F.col("a.none"), F.col("b.none")
+    mine = groups.select("lang", F.col("group").alias("one"), "source", "none", "terms")
+    other = groups.select("lang", F.col("group").alias("two"), F.col("source").alias("item"), F.col("none").alias("q0"))
+    often = shares.groupBy(F.col("group").alias("one"), "p").agg(F.count(F.lit(1)).alias("k"))
+    alone = (often.join(mine, "one").join(other, "lang").filter("one != two").groupBy("one", "two")
              .agg(F.sum(F.col("k") * gap(F.col("p"), F.col("q0"))).alias("mine"),
                   F.sum(F.col("k") * gap(F.col("q0"), F.col("p"))).alias("theirs"), F.sum("k").alias("held")))
-    held = counts.join(sized, ["lang", "source"]).select(
-        "lang", "source", "place", share(F.col("n"), F.col("total"), F.col("terms")).alias("p"), F.col("none").alias("p0"))
-    a, b = held.alias("a"), held.alias("b")
-    p, p0, q, q0 = F.col("a.p"), F.col("a.p0"), F.col("b.p"), F.col("b.p0")
-    both = (a.join(b, (F.col("a.place") == F.col("b.place")) & (F.col("a.source") < F.col("b.source")))
-            .groupBy("a.lang", F.col("a.source").alias("one"), F.col("b.source").alias("two"))
-            .agg(F.sum(gap(p, q) - gap(p, q0) - gap(p0, q)).alias("forth"),
+    reverse = alone.select(F.col("two").alias("one"), F.col("one").alias("two"), "theirs", F.col("held").alias("held_there"))
+    both = (shares.alias("a").join(shares.alias("b"), (F.col("a.place") == F.col("b.place")) & (F.col("a.group") < F.col("b.group")))
+            .groupBy(F.col("a.group").alias("one"), F.col("b.group").alias("two"))
+            .agg(F.sum(gap(p, q) - gap(p, q0) - gap(p0, q)).alias("extra"),
                  F.sum(gap(q, p) - gap(q, p0) - gap(q0, p)).alias("back"), F.count(F.lit(1)).alias("shared")))
-    both = (both.select("lang", F.col("one").alias("source"), F.col("two").alias("item"), F.col("forth").alias("extra"), "shared")
-            .unionByName(both.select("lang", F.col("two").alias("source"), F.col("one").alias("item"), F.col("back").alias("extra"), "shared")))
-    pair = ["lang", "source", "item"]
-    reverse = alone.select("lang", F.col("item").alias("source"), F.col("source").alias("item"),
-                           F.col("theirs").alias("theirs"), F.col("held").alias("held_there"))
-    zero = F.lit(0).cast("long")
+    both = both.select("one", "two", F.explode(F.array(
+        F.struct(F.col("one").alias("x"), F.col("two").alias("y"), "extra", "shared"),
+        F.struct(F.col("two").alias("x"), F.col("one").alias("y"), F.col("back").alias("extra"), "shared"))).alias("r"))
+    both = both.select(F.col("r.x").alias("one"), F.col("r.y").alias("two"), "r.extra", "r.shared")
     rest = F.col("terms") - F.coalesce("held", zero) - F.coalesce("held_there", zero) + F.coalesce("shared", zero)
     value = (F.coalesce("mine", zero) + F.coalesce("theirs", zero) + F.coalesce("extra", zero)
              + F.coalesce(rest * gap(F.col("none"), F.col("q0")), zero))
-    return (sized.join(other, "lang").filter("source != item")
-            .join(alone.select(*pair, "mine", "held"), pair, "left").join(reverse, pair, "left").join(both, pair, "left")
-            .select(*pair, value.alias("value")))
+    pair = ["one", "two"]
+    return (mine.join(other, "lang").filter("one != two").join(alone.drop("theirs"), pair, "left")
+            .join(reverse, pair, "left").join(both, pair, "left").select("lang", "source", "item", value.alias("value")))
 
 
 def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TERMS,
@@ -301,25 +302,27 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     texts = docs.select(*[F.coalesce(c, empty).alias(c) for c in ("lang", "source", "text")])
     terms = vocabulary(texts, least, range_terms)
     counts, places = recount(texts, terms)
-    zero = F.lit(0).cast("long")
+    zero, of_lang = F.lit(0).cast("long"), Window.partitionBy("lang")
     sizes = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = stored(texts.select("lang", "source").distinct().join(sizes, "lang", "left").join(totals, ["lang", "source"], "left")
-                    .select("lang", "source", F.coalesce("total", zero).alias("total"), F.coalesce("terms", zero).alias("terms")), "groups")
-
-    langs = groups.groupBy("lang").agg(F.sum("total").alias("all"), F.max("terms").alias("terms"))
-    usual = (counts.groupBy("lang", "place").agg(F.sum("n").alias("n")).join(langs, "lang")
-             .select("place", share(F.col("n"), F.col("all"), F.col("terms")).alias("q")))
-    p, q = F.col("p"), F.col("q")
-    marked = (counts.join(groups, ["lang", "source"])
-              .select("lang", "source", "place", share(F.col("n"), F.col("total"), F.col("terms")).alias("p"))
-              .join(usual, "place").filter(p > q).select("lang", "source", "place", gap(p, q).alias("value")))
-    of_group = Window.partitionBy("lang", "source")
+    groups = (texts.select("lang", "source").distinct().join(sizes, "lang", "left").join(totals, ["lang", "source"], "left")
+              .select("lang", "source", F.coalesce("total", zero).alias("total"), F.coalesce("terms", zero).alias("terms"))
+              .withColumn("all", F.sum("total").over(of_lang)).withColumn("none", share(zero, F.col("total"), F.col("terms")))
+              .withColumn("group", F.monotonically_increasing_id()))
+    groups = stored(groups, "groups")
+    shares = stored(counts.join(groups, ["lang", "source"]).select(
+        "group", "place", "n", share(F.col("n"), F.col("total"), F.col("terms")).alias("p"), "none"), "shares")
+
+    p, q, of_group = F.col("p"), F.col("q"), Window.partitionBy("group")
+    usual = shares.groupBy("place").agg(F.sum("n").alias("everywhere"))
+    marked = (shares.select("group", "place", "p").join(usual, "place").join(groups.select("group", "all", "terms"), "group")
+              .withColumn("q", share(F.col("everywhere"), F.col("all"), F.col("terms")))
+              .filter(p > q).select("group", "place", gap(p, q).alias("value")))
     ranked = (marked.withColumn("rank", F.row_number().over(of_group.orderBy(F.desc("value"), "place")))
               .filter(F.col("rank") <= top))
-    by_term = ranked.join(places, "place").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
-                                                  "value", "rank")
-    by_pair = _pairs(groups, counts).select(
+    by_term = (ranked.join(places, "place").join(groups.select("group", "lang", "source"), "group")
+               .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank"))
+    by_pair = _pairs(groups, shares).select(
         "lang", "source", F.lit("pair").alias("part"), "item", "value",
-        F.row_number().over(of_group.orderBy(F.desc("value"), "item")).alias("rank"))
+        F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")).alias("rank"))
     return by_pair.unionByName(by_term)
