@@ -15,15 +15,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar import session
+from clickstar import programs, session
 from clickstar.functions import keys, payload, time as timefn
 from clickstar.functions.agents import browser_family, device_type, operating_system
-from clickstar.operators import events, graph, learning, quality, sessions, sketches, star, traffic
+from clickstar.operators import events, graph, history, learning, marketing, quality, sessions, sketches, star, traffic
 from clickstar.operators import warehouse as wh
-from clickstar.plans import loads
+from clickstar.plans import loads, repair
+from clickstar.plans.reports import ReportStore
 from clickstar.schema import FACT_VIEW_COLUMNS, RAW_EVENT_SCHEMA, RAW_FIELDS, RECORD_SCHEMA, STAR_TABLES
 from clickstar.sources.jdbc import JdbcTarget
 from clickstar.sources.landed import read_landed_events
+from clickstar.sources.replay import replay
 from clickstar.sources.sinks import JdbcStarSink, ParquetStarSink, write_topic
 from clickstar.sources.topics import LOCAL_TOPIC, read_record_stream, read_records
 from clickstar.streaming import relay, star_stream, windows
@@ -404,6 +406,26 @@ def dim_user_history_job(spark, tables_dir):
     return wh.dim_user_history(clean(spark, tables_dir))
 
 
+def device_history_job(spark, tables_dir):
+    """Validity periods of each device's resolution and user agent."""
+    return history.device_history(clean(spark, tables_dir))
+
+
+def campaign_attribution_job(spark, tables_dir):
+    """Checkouts per day and the campaign that last brought their device."""
+    return marketing.campaign_attribution(clean(spark, tables_dir))
+
+
+def abandoned_carts_job(spark, tables_dir):
+    """Products left in carts, with an address for a reminder."""
+    return marketing.abandoned_carts(clean(spark, tables_dir))
+
+
+def guest_view_stitching_job(spark, tables_dir):
+    """Every view with its user, found by the device's sign-ins if it was made signed out."""
+    return marketing.guest_view_stitching(clean(spark, tables_dir))
+
+
 # --- sessions, sketches, graphs and learning -----------------------------------
 
 
@@ -541,10 +563,81 @@ def jdbc_append_job(spark, tables_dir):
     target = JdbcTarget(url=f"jdbc:derby:memory:clickstar_{uuid.uuid4().hex[:8]};create=true",
                         driver="org.apache.derby.jdbc.EmbeddedDriver")
     sink = JdbcStarSink(target)
-    sink.write("fact_view", fact_view_job(spark, tables_dir), 0)
-    stored = sink.read(spark, "fact_view")
-    types = dict(fact_view_job(spark, tables_dir).dtypes)
-    return stored.select(*[F.col(c.upper()).cast(types[c]).alias(c) for c in FACT_VIEW_COLUMNS])
+    facts = fact_view_job(spark, tables_dir)
+    sink.write("fact_view", facts, 0)
+    types = dict(facts.dtypes)
+    return sink.read(spark, "fact_view").select(*[F.col(c).cast(types[c]).alias(c) for c in FACT_VIEW_COLUMNS])
+
+
+# Loads into a database take the topic in two batches, split at this record time.
+SECOND_BATCH_FROM = "2026-03-16 00:00:00"
+
+
+def database_star_load_job(spark, tables_dir):
+    """Load the topic into an in-process database in two batches, storing no dimension key twice.
+
+    Returns the stored facts with their date, user and device attributes.
+    """
+    sink = JdbcStarSink(JdbcTarget(url=f"jdbc:derby:memory:clickstar_{uuid.uuid4().hex[:8]};create=true",
+                                   driver="org.apache.derby.jdbc.EmbeddedDriver"))
+    records, later = view_messages(spark, tables_dir), F.col("timestamp") >= F.lit(SECOND_BATCH_FROM).cast("timestamp")
+    for batch_id, part in enumerate((~later, later)):
+        loads.load_into_database(events.curated_events(records.filter(part)), batch_id, sink)
+    return wh.facts_with_dimensions({t: sink.read(spark, t) for t in STAR_TABLES})
+
+
+def relay_to_star_job(spark, tables_dir):
+    """Relay the external topic and load the star from the relayed one, by two programs; return the facts."""
+    session.configure(spark)
+    work = session.new_work_dir(spark, "relay_to_star")
+    local, star_dir = {"folder": f"{work}/topic"}, f"{work}/star"
+    programs.relay(spark, {"source": {"folder": tables_dir, "glob": "source_records.parquet"}, "target": local,
+                           "checkpoint": f"{work}/relay", "drain": True})
+    programs.star(spark, {"source": local, "sink": {"parquet": star_dir}, "checkpoint": f"{work}/load", "drain": True})
+    sink = ParquetStarSink(star_dir)
+    return sink.read(spark, "fact_view") if sink.exists("fact_view") else empty_like(fact_view_job(spark, tables_dir))
+
+
+def daily_report_tables_job(spark, tables_dir):
+    """Store cleaned views once and the daily reports made from them; return all report rows."""
+    session.configure(spark)
+    store = ReportStore(spark, session.new_work_dir(spark, "daily_reports"))
+    store.build(view_messages(spark, tables_dir))
+    return store.rows()
+
+
+# The stored reports are brought up to date with the records from this time on.
+LAST_REPORTS_AT = "2026-03-29 00:00:00"
+
+
+def late_day_restatement_job(spark, tables_dir):
+    """Store the reports of earlier records, then restate the days that later ones touch; return their rows."""
+    session.configure(spark)
+    store = ReportStore(spark, session.new_work_dir(spark, "daily_reports"))
+    records, new = view_messages(spark, tables_dir), F.col("timestamp") >= F.lit(LAST_REPORTS_AT).cast("timestamp")
+    store.build(records.filter(~new))
+    return store.rows(store.restate(records.filter(new), 1))
+
+
+def dimension_repair_job(spark, tables_dir):
+    """Append lost user and device rows to a copy of the warehouse; return them."""
+    sink = _parquet_sink(spark, "dimension_repair")
+    for table, name in (("dim_user", "users"), ("dim_device", "devices"), ("fact_view", "views")):
+        sink.write(table, warehouse(spark, tables_dir, name), 0)
+    return repair.repair_dimensions(sink, view_messages(spark, tables_dir), 1)
+
+
+def named_dimensions_job(spark, tables_dir):
+    """Store the product and store dimensions with their catalog names; return both as one list."""
+    sink = _parquet_sink(spark, "named_dimensions")
+    accepted, _ = events.split_messages(view_messages(spark, tables_dir))
+    tables, catalog = star.build_star(events.curated_events(accepted)), spark.read.parquet(table_path(tables_dir, "catalog_changes"))
+    parts = []
+    for kind in ("product", "store"):
+        sink.write(f"dim_{kind}", star.named_dimension(tables[f"dim_{kind}"], catalog, kind), 0)
+        parts.append(sink.read(spark, f"dim_{kind}").select(
+            F.lit(kind).alias("dimension"), F.col(f"{kind}_id").alias("key_value"), F.col(f"{kind}_name").alias("name")))
+    return parts[0].unionByName(parts[1])
 
 
 def publish_records_job(spark, tables_dir):
@@ -605,3 +698,29 @@ def stream_dim_upsert_job(spark, tables_dir):
                                       warehouse(spark, tables_dir, "users"), f"{work}/checkpoint")
     query.awaitTermination()
     return sink.read(spark, "dim_user")
+
+
+def _replayed(spark, tables_dir, purpose, operator, schema):
+    """Rows that a streaming ``operator`` appends over the local topic, replayed in record order."""
+    records = view_messages(spark, tables_dir)
+    work = session.new_work_dir(spark, purpose)
+
+    def start():
+        rows = operator(read_record_stream(spark, f"{work}/topic"))
+        return (rows.writeStream.format("parquet").outputMode("append").option("path", f"{work}/out")
+                .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    replay(records, f"{work}/topic", start)
+    out = spark.createDataFrame([], schema)
+    return out if records.isEmpty() else spark.read.schema(schema).parquet(f"{work}/out")
+
+
+def windowed_view_counts_stream_job(spark, tables_dir):
+    """10-minute view counts per store from the replayed topic."""
+    return _replayed(spark, tables_dir, "windowed_view_counts", windows.windowed_view_counts,
+                     "window_start TIMESTAMP, window_end TIMESTAMP, store_id INT, views BIGINT")
+
+
+def streaming_dedup_job(spark, tables_dir):
+    """The first copy of every event of the replayed topic."""
+    return _replayed(spark, tables_dir, "streaming_dedup", windows.dedup_stream,
+                     "original_id STRING, event_time TIMESTAMP, product_id STRING, device_id STRING, record_time TIMESTAMP")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from clickstar.functions.payload import decode_payload as _decode
 from clickstar.functions.payload import is_json_object, mark_rejections, options_to_json
 from clickstar.functions.time import epoch_to_timestamp
-from clickstar.schema import CURATED_COLUMNS, NORMALIZED_COLUMNS, RAW_EVENT_SCHEMA, RAW_FIELDS, RECORD_COLUMNS
+from clickstar.schema import (CURATED_COLUMNS, NORMALIZED_COLUMNS, RAW_EVENT_SCHEMA, RAW_FIELDS, RECORD_COLUMNS,
+                              RECORD_SCHEMA)
 
 _RECORD_POSITION = ["topic", "partition", "offset"]
 
@@ -35,8 +36,21 @@ def decode_payload(records: DataFrame) -> DataFrame:
 
 def parse_events(records: DataFrame, keep: list[str] | tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per record: the ``keep`` columns plus the 21 raw event fields."""
-    parsed = records.select(*keep, parse_payload(_decode(F.col("value"))).alias("_event"))
-    return parsed.select(*keep, *[F.col("_event")[n].alias(n) for n in RAW_FIELDS])
+    payload = _decode(F.col("value"))
+    parsed = records.select(*keep, payload.alias("_payload"), parse_payload(payload).alias("_event"))
+    fields = {n: F.col("_event")[n] for n in RAW_FIELDS}
+    fields["time_stamp"] = _bare_number(F.col("_payload"), "time_stamp", fields["time_stamp"])
+    return parsed.select(*keep, *[c.alias(n) for n, c in fields.items()])
+
+
+def _bare_number(payload: Column, name: str, number: Column) -> Column:
+    """``number``, but NULL for the texts ``"NaN"`` and ``"Infinity"``, which the parser takes for numbers.
+
+    Read as text, only a bare NaN comes with quotes.  Few rows are read again.
+    """
+    odd = F.isnan(number) | (F.abs(number) == F.lit(float("inf")))
+    bare = F.from_json(payload, f"{name} STRING")[name].startswith('"')
+    return F.when(odd, F.when(bare, number)).otherwise(number)
 
 
 def normalize_events(events: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -66,9 +80,13 @@ def curated_events(records: DataFrame, keep: list[str] | tuple[str, ...] = ()) -
 
 
 def validate_messages(records: DataFrame) -> DataFrame:
-    """One row per distinct record position with ``accepted`` and its ``reason``."""
-    return (mark_rejections(records.dropDuplicates(_RECORD_POSITION).select("topic", "partition", "offset", "value"))
-            .select("partition", "offset", F.col("reason").isNull().alias("accepted"), "reason"))
+    """One row per distinct record position with ``accepted`` and its ``reason``.
+
+    Copies of a position are identical, so they are dropped after the payload is judged
+    and payloads are not shuffled.
+    """
+    marked = mark_rejections(records.select(*_RECORD_POSITION, "value")).select(*_RECORD_POSITION, "reason")
+    return marked.distinct().select("partition", "offset", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def split_messages(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.keys import positive_hash, surrogate_key, view_id_source
@@ -62,16 +62,25 @@ def unknown_fields(records: DataFrame) -> DataFrame:
             .groupBy("field").agg(F.count(F.lit(1)).alias("messages")))
 
 
-def time_unit_anomalies(views: DataFrame) -> DataFrame:
-    """Events timed before 2000 (seconds sent as ms) or over 5 minutes ahead of arrival."""
+def time_anomaly() -> Column:
+    """Why an event's time cannot be right, else NULL: before 2000 (seconds sent as ms) or over 5 minutes ahead of arrival."""
     t, r = F.col("event_time"), F.col("record_time")
-    anomaly = (F.when(t < F.lit("2000-01-01 00:00:00").cast("timestamp"), F.lit("before_2000"))
-               .when(t > r + F.expr("INTERVAL 5 MINUTES"), F.lit("ahead_of_arrival")))
-    return (views.filter(t.isNotNull())
-            .select("original_id", "api_version", "event_time", "record_time", anomaly.alias("anomaly"))
+    return (F.when(t < F.lit("2000-01-01 00:00:00").cast("timestamp"), F.lit("before_2000"))
+            .when(t > r + F.expr("INTERVAL 5 MINUTES"), F.lit("ahead_of_arrival")))
+
+
+def time_unit_anomalies(views: DataFrame) -> DataFrame:
+    """Events whose time cannot be right, with the reason."""
+    return (views.filter(F.col("event_time").isNotNull())
+            .select("original_id", "api_version", "event_time", "record_time", time_anomaly().alias("anomaly"))
             .filter(F.col("anomaly").isNotNull()))
 
 
+def plausible_views(views: DataFrame) -> DataFrame:
+    """Views of a known device at a time that can be right."""
+    return views.filter(F.col("event_time").isNotNull() & F.col("device_id").isNotNull() & time_anomaly().isNull())
+
+
 def late_arrivals(views: DataFrame) -> DataFrame:
     """Per event day: events, events over an hour late, and the longest delay in seconds."""
     delay = F.unix_micros("record_time") - F.unix_micros("event_time")

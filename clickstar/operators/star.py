@@ -140,7 +140,8 @@ def build_star(curated: DataFrame, null_preserving: bool = False, materialize: b
 def star_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Row counts per table and, per dimension, the fact rows with no dimension row.
 
-    The anti-joins are NULL-safe, so the NULL date matches the NULL date row.
+    Facts are counted per key first, so a hot key joins as one row.  The anti-joins are
+    NULL-safe, so the NULL date matches the NULL date row.
     """
     fact = tables["fact_view"]
     parts = []
@@ -151,9 +152,9 @@ def star_report(tables: dict[str, DataFrame]) -> DataFrame:
         else:
             key = DIMENSION_KEYS[name]
             dim_keys = tables[name].select(F.col(key).alias("_k")).distinct()
-            missing = (fact.select(F.col(key).alias("_fk"))
+            missing = (fact.groupBy(F.col(key).alias("_fk")).agg(F.count(F.lit(1)).alias("_n"))
                        .join(dim_keys, F.col("_fk").eqNullSafe(F.col("_k")), "left_anti")
-                       .groupBy().agg(F.count(F.lit(1)).alias("orphan_facts")))
+                       .groupBy().agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_facts")))
             orphans = rows.crossJoin(missing).select(F.lit(name).alias("table_name"), "rows", "orphan_facts")
         parts.append(orphans)
     out = parts[0]
@@ -162,6 +163,21 @@ def star_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def named_dimension(dim: DataFrame, catalog: DataFrame, kind: str) -> DataFrame:
+    """``dim`` (its key, then its name) with the items' current names from the catalog's change log.
+
+    The latest change of a key counts, then the highest ``change_id``.  Changes without an
+    id or a name are no names; a key without one stays, unnamed.
+    """
+    key, name = dim.columns
+    given = ~F.col("item_id").rlike(r"^\s*$") & ~F.col("item_name").rlike(r"^\s*$")
+    current = (catalog.filter((F.col("kind") == kind) & given)
+               .groupBy(surrogate_key(F.col("item_id")).alias("_key"))
+               .agg(F.max_by("item_name", F.struct("changed_at", "change_id")).alias("_name")))
+    return (dim.join(current, dim[key] == current["_key"], "left")
+            .select(key, F.regexp_replace("_name", r"^\s+|\s+$", "").alias(name)))
+
+
 def new_dimension_rows(batch_dim: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Rows of a batch dimension whose key (NULL-safe) is not stored yet."""
     stored_keys = stored.select(F.col(key).alias("_stored")).distinct()

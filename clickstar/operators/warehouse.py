@@ -66,6 +66,17 @@ def star_join_views(facts: DataFrame, users: DataFrame, devices: DataFrame) -> D
                     "device_id", "raw_device_id", "resolution", "user_agent"))
 
 
+def facts_with_dimensions(tables: dict[str, DataFrame]) -> DataFrame:
+    """Facts with the attributes of their date, user and device, from dimensions that hold each key once."""
+    dates = tables["dim_date"].select(F.col("date_id").alias("_date"), "full_date")
+    users = tables["dim_user"].select("user_id", "email_address")
+    devices = tables["dim_device"].select("device_id", "raw_device_id", "resolution", "user_agent")
+    facts = tables["fact_view"]
+    return (facts.join(dates, facts["date_id"] == dates["_date"], "left").join(users, "user_id", "left").join(devices, "device_id", "left")
+            .select("view_id", "product_id", "store_id", "date_id", "full_date", "user_id", "email_address", "device_id",
+                    "raw_device_id", "resolution", "user_agent", "ip_address", "time_stamp"))
+
+
 def warehouse_daily_views(facts: DataFrame) -> DataFrame:
     """Views, devices and real users per (date_id, store_id) of de-duplicated facts."""
     real_user = F.when(~F.col("user_id").isin(*_PLACEHOLDER_USERS), F.col("user_id"))

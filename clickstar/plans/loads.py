@@ -122,6 +122,18 @@ def load_into_warehouse(curated: DataFrame, batch_id: int, sink) -> list[tuple[i
     return load_star_batch(curated, batch_id, sink, mode=NEW_KEYS, stored=stored)
 
 
+def load_into_database(curated: DataFrame, batch_id: int, sink) -> list[tuple[int, str, int]]:
+    """Append a batch to a database: dimension rows with keys it lacks, then all facts.
+
+    Missing tables are created first.  Only key columns are read back, over several
+    connections.
+    """
+    spark = curated.sparkSession
+    sink.create(star.build_star(curated))
+    stored = {table: lambda _, t=table: sink.read(spark, t) for table in DIMENSION_KEYS}
+    return load_star_batch(curated, batch_id, sink, mode=NEW_KEYS, stored=stored)
+
+
 def rewrite_without_duplicates(facts: DataFrame, target: str) -> int:
     """Write one row per distinct fact row as a new table at ``target``; return its rows.
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstar.schema import DIMENSION_KEYS
 from clickstar.sources.jdbc import JdbcTarget
 from clickstar.sources.topics import KafkaSettings, sink_options
 
@@ -49,7 +50,11 @@ class ParquetStarSink:
 
 
 class JdbcStarSink:
-    """Appends each table to a database table of the same name (at-least-once)."""
+    """Appends each table to a database table of the same name (at-least-once).
+
+    A database does not tell batches apart, so a batch that is loaded again after a
+    failure finds the dimension rows it wrote before as stored.
+    """
 
     def __init__(self, target: JdbcTarget, table_names: dict[str, str] | None = None):
         self.target = target
@@ -58,8 +63,13 @@ class JdbcStarSink:
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
         self.target.append(df, self.table_names.get(table, table))
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return self.target.read(spark, self.table_names.get(table, table))
+    def read(self, spark: SparkSession, table: str, before_batch: int | None = None) -> DataFrame:
+        return self.target.read(spark, self.table_names.get(table, table), split_by=DIMENSION_KEYS.get(table, "view_id"))
+
+    def create(self, tables: dict[str, DataFrame]) -> None:
+        """Create the tables that the database lacks, with the columns of ``tables``; stored rows stay."""
+        for table, df in tables.items():
+            self.target.append(df.sparkSession.createDataFrame([], df.schema), self.table_names.get(table, table))
 
 
 def write_topic(records: DataFrame, topic: str, settings: KafkaSettings | None = None,

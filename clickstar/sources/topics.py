@@ -65,11 +65,16 @@ class KafkaSettings:
         return f"KafkaSettings({self.redacted()})"
 
 
-def source_options(settings: KafkaSettings, topic: str,
-                   max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+# Readers see only records of committed transactions unless told otherwise.
+READ_COMMITTED = "read_committed"
+
+
+def source_options(settings: KafkaSettings, topic: str, max_offsets_per_trigger: int | None = None,
+                   isolation_level: str = READ_COMMITTED) -> dict[str, str]:
     """Options of a topic read from its earliest offset that tolerates lost offsets."""
     opts = settings.client_options()
-    opts.update({"subscribe": topic, "startingOffsets": "earliest", "failOnDataLoss": "false"})
+    opts.update({"subscribe": topic, "startingOffsets": "earliest", "failOnDataLoss": "false",
+                 "kafka.isolation.level": isolation_level})
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     return opts
@@ -92,11 +97,11 @@ def sink_options(settings: KafkaSettings, topic: str) -> dict[str, str]:
     return opts
 
 
-def read_kafka_stream(spark: SparkSession, settings: KafkaSettings, topic: str,
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+def read_kafka_stream(spark: SparkSession, settings: KafkaSettings, topic: str, max_offsets_per_trigger: int | None = None,
+                      isolation_level: str = READ_COMMITTED) -> DataFrame:
     """Stream a live topic from its earliest record with the record schema."""
     return (spark.readStream.format("kafka")
-            .options(**source_options(settings, topic, max_offsets_per_trigger)).load())
+            .options(**source_options(settings, topic, max_offsets_per_trigger, isolation_level)).load())
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,12 @@ state in the stored table instead of in the stream.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from clickstar.functions.keys import surrogate_key
 from clickstar.operators import events, star
@@ -58,12 +62,37 @@ def windowed_view_counts(records: DataFrame) -> DataFrame:
                          "store_id", "views")
 
 
+_DEDUP_COLUMNS = "original_id string, event_time timestamp, product_id string, device_id string, record_time timestamp"
+
+
+def _first_copy(remember: pd.Timedelta):
+    """Stateful function that lets an id's first record pass and drops others while the id is remembered.
+
+    Copies may share a micro-batch, in any order, so the earliest record of the batch passes.
+    """
+    def run(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+        elif not state.exists:
+            rows = pd.concat(copies)
+            first = rows.sort_values(["record_time", "partition", "offset"]).head(1)
+            until = int((first["event_time"].iloc[0] + remember).timestamp() * 1000)
+            state.update((until,))
+            state.setTimeoutTimestamp(max(until, state.getCurrentWatermarkMs() + 1))
+            yield first.drop(columns=["_dedup_key", "partition", "offset"])
+    return run
+
+
 def dedup_stream(records: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Timed events with re-delivered copies dropped while their id is remembered."""
+    """Timed events with re-delivered copies dropped while their id is remembered.
+
+    An id is remembered until the watermark has passed its event time by ``watermark`` again.
+    """
     views = streamed_views(records).filter(F.col("event_time").isNotNull())
-    return (views.withWatermark("event_time", watermark)
-            .dropDuplicatesWithinWatermark(["_dedup_key"])
-            .select("original_id", "event_time", "product_id", "device_id", "record_time"))
+    columns = [c.split()[0] for c in _DEDUP_COLUMNS.split(", ")]
+    return (views.select(*columns, "partition", "offset", "_dedup_key").withWatermark("event_time", watermark)
+            .groupBy("_dedup_key")
+            .applyInPandasWithState(_first_copy(pd.Timedelta(watermark)), _DEDUP_COLUMNS, "until long", "append", "EventTimeTimeout"))
 
 
 def upsert_user_batch(batch: DataFrame, batch_id: int, sink, initial: DataFrame) -> int:
