@@ -27,15 +27,24 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def stored(df: DataFrame, purpose: str, batch_rows: int | None = None) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
     Cuts the lineage, so later steps survive lost executors without repeating
-    earlier ones, and fixes values such as generated ids.
+    earlier ones, and fixes values such as generated ids.  ``batch_rows`` bounds the
+    batches that go to Python meanwhile, for steps that need much memory for each text.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_work_dir(spark, purpose), spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(batch_rows or before))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def ready(spark: SparkSession) -> SparkSession:

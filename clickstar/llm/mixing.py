@@ -109,16 +109,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     rows that share a ``doc_id`` are all taken as the smallest of them is.
     """
     takes = (mix_sources(docs, **options).filter("taken > 0").groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.min(F.struct("size", "copies", "first_word", "part_words")).alias("take")).select("_id", "take.*"))
+             .agg(F.min(F.struct("size", "copies", "first_word", "part_words")).alias("_take")))
     joined = docs.join(takes, docs["doc_id"].eqNullSafe(takes["_id"]))
     words = F.split(F.regexp_replace("text", f"^{GAP}|{GAP}$", ""), GAP)
-    wrapped = F.greatest(F.col("first_word") + F.col("part_words") - F.col("size"), F.lit(0))
+    wrapped = F.greatest(F.col("_take.first_word") + F.col("_take.part_words") - F.col("_take.size"), F.lit(0))
     part = F.array_join(F.concat(
-        F.slice(words, (F.col("first_word") + 1).cast("int"), (F.col("part_words") - wrapped).cast("int")),
+        F.slice(words, (F.col("_take.first_word") + 1).cast("int"), (F.col("_take.part_words") - wrapped).cast("int")),
         F.slice(words, F.lit(1), wrapped.cast("int"))), " ")
-    whole = F.when(F.col("part_words") >= F.col("size"), F.col("text"))
-    texts = F.concat(F.array_repeat("text", F.col("copies").cast("int")),
-                     F.when(F.col("part_words") > 0, F.array(F.coalesce(whole, part))).otherwise(F.array()))
+    whole = F.when(F.col("_take.part_words") >= F.col("_take.size"), F.col("text"))
+    texts = F.concat(F.array_repeat("text", F.col("_take.copies").cast("int")),
+                     F.when(F.col("_take.part_words") > 0, F.array(F.coalesce(whole, part))).otherwise(F.array()))
     out = joined.withColumn("_text", F.explode(texts))
     chars = F.char_length("_text").cast("long")
     return out.select(*[F.col("_text").alias(c) if c == "text" else chars.alias(c) if c == "n_chars" else docs[c]

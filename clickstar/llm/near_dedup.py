@@ -144,10 +144,12 @@ class Comparison:
         """Positions of the texts that are at least ``least`` similar to ``text``."""
         import numpy as np
         units = self._units(text)
+        if not len(self.known):
+            return np.flatnonzero(self.sizes == len(units))
         at = np.minimum(np.searchsorted(self.known, units), len(self.known) - 1)
         held = np.zeros(len(self.known), np.int64)
         held[at[self.known[at] == units]] = 1
-        both = np.add.reduceat(held[self.ids], self.starts)
+        both = np.where(self.sizes > 0, np.add.reduceat(np.append(held[self.ids], 0), self.starts), 0)
         return np.flatnonzero(both >= least * (self.sizes + len(units) - both))
 
 
@@ -195,9 +197,11 @@ def classes_of_groups(candidates: DataFrame) -> DataFrame:
     and a task holds a bounded number of texts and returns one link for each at most.
     """
     kind = candidates.schema["doc_id"].dataType.simpleString()
-    sizes = candidates.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars"))
-    sizes = sizes.select("group", "n", F.greatest(F.ceil(F.col("n") / BLOCK_DOCUMENTS),
-                                                  F.ceil(F.col("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
+    sizes = (candidates.groupBy("group", "doc_id").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars"))
+             .groupBy("group").agg(F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.max("n").alias("texts")))
+    # A document id with several texts may join classes, which only the groups of several blocks look for.
+    sizes = sizes.select("group", "n", F.greatest(F.ceil(F.col("n") / BLOCK_DOCUMENTS), F.ceil(F.col("chars") / BLOCK_CHARS),
+                                                  F.least("texts", F.lit(2))).cast("int").alias("blocks"))
     dealt = candidates.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     pivot = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), "n") < PIVOTS
@@ -207,7 +211,7 @@ def classes_of_groups(candidates: DataFrame) -> DataFrame:
 
     joined = connected_components(links.filter("blocks > 1"))
     large = dealt.filter("blocks > 1")
-    labels = stored(large.select("group", "doc_id").join(joined, F.col("doc_id") == F.col("node"), "left")
+    labels = stored(large.select("group", "doc_id").distinct().join(joined, F.col("doc_id") == F.col("node"), "left")
                     .select("group", F.col("doc_id").alias("node"), F.coalesce("label", "doc_id").alias("label")), "labels")
     counts = labels.groupBy("group", "label").agg(F.count(F.lit(1)).alias("n"))
     largest = counts.groupBy("group").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
@@ -231,7 +235,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     Two documents are linked if their similarity is at least 0.8; classes are the
     connected documents.  ``class_id`` is the smallest doc_id of the class, whose
     document stays.  Texts without words form one class.  A NULL text counts as empty;
-    rows without ``doc_id`` are no class and stay; repeated rows are in one class;
+    rows without ``doc_id`` are no class and stay; repeated rows are in one class; an id
+    with several texts has a row for each;
     other columns are ignored; an empty table gives an empty result.
 
     Documents of equal weighted sets are one from the start.  Those that share bands,
@@ -242,16 +247,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     ready(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    sketches = stored(_sketches(texts), "sketches")
+    sketches = stored(_sketches(texts), "sketches", batch_rows=1000)
     known = sketches.filter("doc_id IS NOT NULL")
     ones = known.groupBy("content").agg(F.min("doc_id").alias("one"))
     members = stored(known.select("doc_id", "content").join(ones, "content").select("doc_id", "one"), "members")
     alone = members.filter("doc_id = one").select("doc_id").distinct()
     buckets = known.join(alone, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     heads = buckets.groupBy("band").agg(F.min("doc_id").alias("src"), F.max("doc_id").alias("last")).filter("src < last")
-    meets = buckets.join(heads, "band").select("src", F.col("doc_id").alias("dst"))
+    # One link from each document to the first of its buckets' heads, and one between two heads that share documents.
+    met = buckets.join(heads, "band").groupBy("doc_id").agg(F.min("src").alias("src"), F.collect_set("src").alias("heads"))
+    meets = (met.select("src", F.col("doc_id").alias("dst"))
+             .unionByName(met.select("src", F.explode("heads").alias("dst")).distinct()))
     groups = connected_components(meets).select(F.col("node").alias("doc_id"), F.col("label").alias("group"))
-    candidates = stored(texts.join(groups, "doc_id").groupBy("group", "doc_id").agg(F.min("text").alias("text")), "candidates")
+    candidates = stored(texts.join(groups, "doc_id").filter("text != ''").select("group", "doc_id", "text"), "candidates")
 
     labels = classes_of_groups(candidates)
     classes = stored(members.join(labels, members["one"] == labels["node"], "left")

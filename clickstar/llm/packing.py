@@ -22,6 +22,7 @@ from clickstar.llm.tokens import vocabulary_path, word_encoder
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARD_PIECES = 50_000
+PORTION_BYTES = 4_000_000  # ids that a task holds before it passes them on
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, most: int = SEQUENCE_TOKENS,
@@ -38,18 +39,25 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, most: int = SEQU
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
         encoder = word_encoder(path)
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder.encode(text) + end
+            types = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
+            def table(rows: list):
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                return pa.RecordBatch.from_arrays(columns, names[:len(columns)])
+            rows, held = [], 0
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                ids = encoder.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * most)):
                     part = ids[at:at + 4 * most]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else [])))
+                    rows.append((doc.as_py(), piece, at // 4, len(part) // 4, zlib.crc32(part), *([part] if with_ids else [])))
+                    held += len(part) if with_ids else 40
+                    if held >= PORTION_BYTES:
+                        yield table(rows)
+                        rows, held = [], 0
             if rows:
-                types = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays(columns, names[:len(columns)])
+                yield table(rows)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
@@ -146,4 +154,4 @@ def packed_documents(docs: DataFrame, tokenizer: str | None = None, room: int =
     offset.
     """
     ready(docs.sparkSession)
-    return pack(stored(token_pieces(docs, tokenizer, room, with_ids), "pieces"), room)
+    return pack(stored(token_pieces(docs, tokenizer, room, with_ids), "pieces", batch_rows=1000), room)

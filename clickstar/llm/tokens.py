@@ -11,7 +11,7 @@ VOCABULARY = "word_bpe_49k.json"
 # The words of a lower-case text in Latin-1, split as the vocabulary's own pattern splits them.
 LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff]+|[0-9\xb2\xb3\xb9\xbc-\xbe]"
                          r"|[^a-z0-9\t-\r \x85\xa0\xaa\xb2\xb3\xb5\xb9\xba\xbc-\xbe\xdf-\xf6\xf8-\xff]+")
-MOST_WORDS = 1_000_000
+MOST_WORDS = 300_000  # remembered by each Python worker, about 60 MB; frequent words come early
 
 
 def vocabulary_path() -> str:
@@ -50,12 +50,11 @@ class WordEncoder:
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            if len(self.known) > MOST_WORDS:
-                self.known.clear()
             new = [w for w in set(words) if w not in self.known]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = self._bytes(found.ids)
-            return b"".join(map(self.known.__getitem__, words))
+            found = {w: self._bytes(e.ids) for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+            if len(self.known) < MOST_WORDS:
+                self.known.update(found)
+            return b"".join([found[w] if w in found else self.known[w] for w in words])
 
 
 @lru_cache(maxsize=2)
