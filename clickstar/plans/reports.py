@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstar.operators import events, traffic
+from clickstar.schema import RECORD_SCHEMA
 
 CLEAN_VIEWS = "clean_views"
 # Each report and the column that names what it counts.
@@ -36,7 +37,7 @@ class ReportStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        empty = events.clean_views(spark.createDataFrame([], events.RECORD_SCHEMA))
+        empty = events.clean_views(spark.createDataFrame([], RECORD_SCHEMA), keep_position=True)
         self.views_schema = T.StructType([*empty.schema.fields, T.StructField("batch_id", T.IntegerType()),
                                           T.StructField("event_date", T.DateType())])
         self.report_schemas = {name: getattr(traffic, name)(empty).schema for name in REPORTS}
@@ -62,7 +63,7 @@ class ReportStore:
 
     def build(self, records: DataFrame) -> None:
         """Store the views of ``records`` as batch 0 of a new or emptied store, and all reports from them."""
-        (self._by_day(events.clean_views(records).withColumn("batch_id", F.lit(0)).withColumn("event_date", F.to_date("event_time")))
+        (self._by_day(events.clean_views(records, keep_position=True).withColumn("batch_id", F.lit(0)).withColumn("event_date", F.to_date("event_time")))
          .write.mode("overwrite").partitionBy("batch_id", "event_date").parquet(self.path(CLEAN_VIEWS)))
         for name in REPORTS:
             self._by_day(getattr(traffic, name)(self.views())).write.mode("overwrite").partitionBy("event_date").parquet(self.path(name))
@@ -73,10 +74,11 @@ class ReportStore:
         A re-delivery of a stored event is no new event and touches nothing.  Only the
         days' dates come to the driver.
         """
-        known = (self.views().filter((F.col("batch_id") < batch_id) & F.col("original_id").isNotNull())
-                 .select(F.col("original_id").alias("_known")))
-        new = events.clean_views(records)
-        self._write_views(new.join(known, new["original_id"] == known["_known"], "left_anti"), batch_id)
+        # An event without an id is known by its place in the topic.
+        event = F.coalesce("original_id", F.concat_ws(":", F.lit("@"), "partition", "offset"))
+        known = self.views().filter(F.col("batch_id") < batch_id).select(event.alias("_event"))
+        new = events.clean_views(records, keep_position=True).withColumn("_event", event)
+        self._write_views(new.join(known, "_event", "left_anti").drop("_event"), batch_id)
         days = [r[0] for r in self.views().filter(f"batch_id = {int(batch_id)} AND event_date IS NOT NULL")
                 .select("event_date").distinct().collect()]
         if days:
