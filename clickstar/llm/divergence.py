@@ -22,6 +22,7 @@ TOP_TERMS = 200
 SCALE = 1_000_000_000  # shares are whole billionths
 RANGE_TERMS = 20_000  # terms of one transducer, about
 TALLY_BYTES = 32_000_000  # text that is counted at once
+LANE_INPUTS = 8  # input partitions for each range, above which its rows are dealt to several tasks
 
 
 class Transducer:
@@ -95,7 +96,9 @@ def _terms(texts):
     begins[edges] = inside[edges]
     at = np.flatnonzero(begins)
     row = np.searchsorted(bounds - bounds[0], at, side="right") - 1
-    places = np.append((np.cumsum(inside)[at] - 1), np.count_nonzero(inside)).astype(np.int32)
+    stops = inside.copy()
+    stops[:-1] &= ~inside[1:] | begins[1:]
+    places = np.concatenate([[0], np.cumsum(np.flatnonzero(stops) + 1 - at)]).astype(np.int32)
     found = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(places), pa.py_buffer(signs[inside])])
     coded = found.dictionary_encode()
     return row, coded.indices.to_numpy().astype(np.int64), coded.dictionary
@@ -157,7 +160,7 @@ def _range_counts(ends: list[tuple[bytes, bytes]]):
     return run
 
 
-def _recounted(bases: list[int]):
+def _recounted(bases: list[int], lanes: int):
     """Function that turns terms into places by the transducer of their range.
 
     The rows of a range come together, its vocabulary (n is NULL) first.
@@ -183,7 +186,7 @@ def _recounted(bases: list[int]):
                 if not piece.num_rows:
                     continue
                 if learnt:
-                    base = bases[part]
+                    base = bases[part // lanes]
                     for lang in sorted(learnt, key=str.encode):
                         machines[lang] = (base, Transducer(sorted(learnt[lang])))
                         base += len(learnt[lang])
@@ -224,11 +227,16 @@ def recount(texts: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     numbers = {r["part"]: i for i, r in enumerate(ranges)}
     number = F.element_at(F.create_map(*[F.lit(x) for pair in numbers.items() for x in pair]), F.col("part")) if numbers else F.lit(0)
     numbered = terms.withColumn("part", number)
-    found = (texts.mapInArrow(_range_counts(ends), "part int, lang string, source string, term string, n long")
-             .groupBy("part", "lang", "source", "term").agg(F.sum("n").alias("n")))
-    rows = found.unionByName(numbered.select("part", "lang", F.lit("").alias("source"), "term", F.lit(None).cast("long").alias("n")))
-    counted = (rows.repartition(max(len(ranges), 1), "part").sortWithinPartitions(F.col("part") * 2 + F.col("n").isNotNull().cast("int"))
-               .mapInArrow(_recounted(bases), "lang string, source string, place long, n long"))
+    # Each input partition has rows for every range, so the tasks of a range grow in number with the input.
+    lanes = max(1, -(-texts.rdd.getNumPartitions() // (LANE_INPUTS * max(len(ranges), 1))))
+    found = texts.mapInArrow(_range_counts(ends), "part int, lang string, source string, term string, n long")
+    found = found.withColumn("part", (F.col("part") * lanes + F.pmod(F.xxhash64("source", "term"), F.lit(lanes))).cast("int"))
+    every = F.explode(F.sequence(F.col("part") * lanes, F.col("part") * lanes + lanes - 1)).alias("part")
+    rows = found.unionByName(numbered.select(every, "lang", F.lit("").alias("source"), "term", F.lit(None).cast("long").alias("n")))
+    counted = (rows.repartition(max(len(ranges), 1) * lanes, "part")
+               .sortWithinPartitions(F.col("part") * 2 + F.col("n").isNotNull().cast("int"))
+               .mapInArrow(_recounted(bases, lanes), "lang string, source string, place long, n long")
+               .groupBy("lang", "source", "place").agg(F.sum("n").alias("n")))
     in_part = Window.partitionBy("part").orderBy("lang", "term")
     base = F.element_at(F.array(*map(F.lit, bases or [0])), F.col("part") + 1)
     places = numbered.select((base + F.row_number().over(in_part) - 1).cast("long").alias("place"), "term")

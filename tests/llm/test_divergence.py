@@ -46,9 +46,10 @@ def test_transducer_gives_places_and_shares_endings():
     assert Transducer([]).place(b"a") == -1
 
 
-@pytest.mark.parametrize("range_terms", [50_000, 7])
-def test_divergence_equals_plain_sums(spark, range_terms, monkeypatch):
+@pytest.mark.parametrize("range_terms, inputs", [(20_000, 8), (20_000, 1), (7, 8)])
+def test_divergence_equals_plain_sums(spark, range_terms, inputs, monkeypatch):
     monkeypatch.setattr(divergence, "TALLY_BYTES", 300)
+    monkeypatch.setattr(divergence, "LANE_INPUTS", inputs)
     rng = random.Random(3)
     words = ["the", "The", "a", "été", "ÉTÉ", "naïve", "straße", "b2b", "x", "zz", "don't", "日本", "end"]
     rows = [(" ".join(rng.choices(words, weights=range(1, 14), k=rng.randint(0, 12))), rng.choice(["en", "fr", None, ""]),
