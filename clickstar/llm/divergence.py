@@ -95,13 +95,23 @@ def _terms(texts):
     edges = (bounds[:-1] - bounds[0])[np.diff(bounds) > 0]
     begins[edges] = inside[edges]
     at = np.flatnonzero(begins)
-    row = np.searchsorted(bounds - bounds[0], at, side="right") - 1
+    row = (np.searchsorted(bounds - bounds[0], at, side="right") - 1).astype(np.int32)
     stops = inside.copy()
     stops[:-1] &= ~inside[1:] | begins[1:]
     places = np.concatenate([[0], np.cumsum(np.flatnonzero(stops) + 1 - at)]).astype(np.int32)
     found = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(places), pa.py_buffer(signs[inside])])
     coded = found.dictionary_encode()
-    return row, coded.indices.to_numpy().astype(np.int64), coded.dictionary
+    return row, coded.indices.to_numpy(), coded.dictionary
+
+
+def _distinct(keys):
+    """Distinct numbers and how often each occurs; ``keys`` is sorted in place, as copies would take much memory."""
+    import numpy as np
+    keys.sort()
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    first = np.flatnonzero(new)
+    return keys[first], np.diff(np.append(first, len(keys)))
 
 
 def _portions(batches: Iterator) -> Iterator:
@@ -125,7 +135,7 @@ def _document_counts(batches: Iterator) -> Iterator:
     for part in _portions(batches):
         row, term, terms = _terms(part.column("text"))
         lang = part.column("lang").dictionary_encode()
-        once = np.unique(row * max(len(terms), 1) + term)
+        once, _ = _distinct(row * np.int64(max(len(terms), 1)) + term)
         row, term = np.divmod(once, max(len(terms), 1))
         pairs, docs = np.unique(lang.indices.to_numpy()[row] * np.int64(max(len(terms), 1)) + term, return_counts=True)
         of, term = np.divmod(pairs, max(len(terms), 1))
@@ -143,7 +153,7 @@ def _range_counts(ends: list[tuple[bytes, bytes]]):
             lang, source = part.column("lang").dictionary_encode(), part.column("source").dictionary_encode()
             most = max(len(terms), 1)
             group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-            pairs, n = np.unique(group[row] * most + term, return_counts=True)
+            pairs, n = _distinct(group[row] * most + term)
             group, term = np.divmod(pairs, most)
             of, source_of = np.divmod(group, max(len(source.dictionary), 1))
             parts = np.zeros(len(pairs), np.int32)
