@@ -46,11 +46,11 @@ def parse_events(records: DataFrame, keep: list[str] | tuple[str, ...] = ("parti
 def _bare_number(payload: Column, name: str, number: Column) -> Column:
     """``number``, but NULL for the texts ``"NaN"`` and ``"Infinity"``, which the parser takes for numbers.
 
-    Read as text, only a bare NaN comes with quotes.  Few rows are read again.
+    Only for such numbers the payload is searched for a value in quotes; it is not parsed again.
     """
     odd = F.isnan(number) | (F.abs(number) == F.lit(float("inf")))
-    bare = F.from_json(payload, f"{name} STRING")[name].startswith('"')
-    return F.when(odd, F.when(bare, number)).otherwise(number)
+    quoted = payload.rlike(rf"""["']{name}["']\s*:\s*["']""")
+    return F.when(odd, F.when(~quoted, number)).otherwise(number)
 
 
 def normalize_events(events: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

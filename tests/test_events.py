@@ -116,3 +116,11 @@ def test_record_dedup_and_redeliveries(spark, sf01):
     got = {r.original_id: (r.copies, r.first_partition, r.first_offset)
            for r in events.redelivery_report(recs).collect()}
     assert got == want and len(got) > 0
+
+
+def test_only_a_bare_nan_is_a_number(spark):
+    from clickstar.operators.events import parse_events
+    values = ['"NaN"', "NaN", '"Infinity"', '"12"', "12", "null"]
+    rows = [(i, 0, ('{"time_stamp": %s, "id": "x"}' % v).encode()) for i, v in enumerate(values)]
+    got = parse_events(spark.createDataFrame(rows, "offset long, partition int, value binary")).orderBy("offset").collect()
+    assert [str(r["time_stamp"]) for r in got] == ["None", "nan", "None", "None", "12.0", "None"] and {r["id"] for r in got} == {"x"}
