@@ -47,6 +47,18 @@ def stored(df: DataFrame, purpose: str, batch_rows: int | None = None) -> DataFr
     return spark.read.schema(df.schema).parquet(path)
 
 
+def without_repeated_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id and text.
+
+    ``rows`` has a ``doc_id`` for each row of ``docs``.  Only documents whose id recurs there
+    are compared, so a table without repeats is not shuffled.
+    """
+    again = rows.groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id")
+    recurs = docs["doc_id"].eqNullSafe(again["_id"])
+    return (docs.join(again, recurs, "left_anti")
+            .unionByName(docs.join(again, recurs, "left_semi").dropDuplicates(["doc_id", "text"])))
+
+
 def ready(spark: SparkSession) -> SparkSession:
     """The session with its shared checkpoint folder set."""
     shared_dir(spark)

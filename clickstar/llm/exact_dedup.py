@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import WHITE_SPACE, ready, stored, text_or_empty
+from clickstar.llm.common import WHITE_SPACE, ready, stored, text_or_empty, without_repeated_rows
 
 BLOCK_CHARS = 16384
 
@@ -109,6 +109,7 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, key=F.xxhash64
 
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts."""
-    kept = exact_copies(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """``docs`` with one document of each group of equal texts, also of fully repeated rows."""
+    kept = stored(exact_copies(docs).filter("kept").select("doc_id"), "kept")
+    ids = kept.distinct()
+    return without_repeated_rows(docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi"), kept)

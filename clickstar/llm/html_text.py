@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -20,8 +21,10 @@ from clickstar.llm.common import ready
 from clickstar.llm.fields import fit_field, tree_beliefs
 
 TRAINING_PAGES = 300  # labelled pages the model is fitted on, at most
+# A quote opens a quoted value only right after an equals sign; elsewhere it is a character like others.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?|[^>=])*+"""
 PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg)\b.*?(?:</\1\s*>|\Z)"""
-                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S | re.I)
+                   rf"""|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S | re.I)
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements that end an open paragraph.
@@ -47,7 +50,12 @@ class Page:
     def __init__(self, source: str):
         self.parents, self.tags, self.named = [-1], [""], [False]
         self.texts: list[tuple[int, str]] = []
-        stack, at = [0], 0
+        # Of the open elements: the number of each tag, and how deep the last one that is not inline lies.
+        stack, at, opened, blocks = [0], 0, Counter(), [0]
+
+        def close(depth: int) -> None:
+            opened.subtract(self.tags[node] for node in stack[depth:])
+            del stack[depth:], blocks[depth:]
         for m in PIECE.finditer(source):
             self._text(stack[-1], source[at:m.start()])
             at = m.end()
@@ -57,22 +65,21 @@ class Page:
             if tag not in INLINE:
                 self.texts.append((stack[-1], " "))
             if m[2]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if self.tags[stack[depth]] == tag:
-                        del stack[depth:]
-                        break
-            elif tag not in EMPTY:
-                if tag in BLOCKS:
+                if opened[tag] > 0:
                     depth = len(stack) - 1
-                    while self.tags[stack[depth]] in INLINE:
+                    while self.tags[stack[depth]] != tag:
                         depth -= 1
-                    if self.tags[stack[depth]] == "p":
-                        del stack[depth:]
+                    close(depth)
+            elif tag not in EMPTY:
+                if tag in BLOCKS and self.tags[stack[blocks[-1]]] == "p":
+                    close(blocks[-1])
                 self.parents.append(stack[-1])
                 self.tags.append(tag)
                 self.named.append(tag not in WHOLE and bool(FRAME_NAMES.search(m[4])))
                 if not m[4].endswith("/"):
+                    blocks.append(blocks[-1] if tag in INLINE else len(stack))
                     stack.append(len(self.tags) - 1)
+                    opened[tag] += 1
         self._text(stack[-1], source[at:])
         self._measure()
 
@@ -177,8 +184,11 @@ def extract_text(pages: DataFrame, most: int = TRAINING_PAGES) -> DataFrame:
     Returns page_id, url, text, n_chars.
     """
     ready(pages.sparkSession)
-    sample = (pages.filter("html IS NOT NULL").select("page_id", "html", F.xxhash64("page_id").alias("at"))
-              .orderBy("at", "page_id").limit(most).collect())
+    # The ids are drawn first, so that only the drawn pages are fetched whole.
+    drawn = (pages.filter("html IS NOT NULL AND page_id IS NOT NULL").select(F.col("page_id").alias("_id")).distinct()
+             .orderBy(F.xxhash64("_id"), "_id").limit(most))
+    sample = (pages.select("page_id", "html").join(F.broadcast(drawn), F.col("page_id") == F.col("_id"))
+              .groupBy("page_id").agg(F.min("html").alias("html")).orderBy("page_id").collect())
     weights, agreement = fit_pages([r["html"] for r in sample])
 
     def run(batches: Iterator) -> Iterator:

@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Sainte-Lague apportionment of equal blocks.
 
 Each source is a stream of words, its documents in seeded order, cut into shards
-and the shards into blocks of equal length.  Blocks are dealt by highest
-quotients, so every shard gets an integer quota; a seeded run of its blocks fills
-the quota.  Only the two documents at the ends of a run are taken in part.
+and the shards into blocks of equal length.  A source's target is a number of
+blocks.  They are dealt to its shards by highest quotients, so every shard gets an
+integer quota and the quotas add up to the target; a seeded run of a shard's blocks
+fills its quota.  Only the two documents at the ends of a run are taken in part.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST_COPIES = 2
 BLOCK_WORDS = 32
+LEAST_BLOCKS = 1000  # small sources and shards have shorter blocks, so that they meet their targets too
 SHARD_WORDS = 1_000_000
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> DataFrame:
-    """(source, source_size, target) for (source, size) rows.
+    """(source, number, source_size, target) for (source, size) rows, sources numbered from 0.
 
     Sources in code-point order, NULL last, take ``weights`` in turn and share
     ``share`` times all words by weight.  No target exceeds ``most`` times its
@@ -32,8 +34,8 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     order = Window.orderBy(F.asc_nulls_last("source"))
     everything = Window.partitionBy()
-    turn = (F.row_number().over(order) - 1) % len(weights)
-    weighted = (totals.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), turn + 1))
+    weighted = (totals.withColumn("number", F.row_number().over(order) - 1)
+                .withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), F.col("number") % len(weights) + 1))
                 .withColumn("cap", most * F.col("source_size").cast("double")))
     filling = Window.orderBy(F.col("cap") / F.col("weight"), F.asc_nulls_last("source"))
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,17 +43,30 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = SHARE, most
     room = F.lit(share) * F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     return (weighted.withColumn("level", room / F.sum("weight").over(after))
             .withColumn("level", F.max("level").over(everything))
-            .select("source", "source_size", F.least("cap", F.col("level") * F.col("weight")).alias("target")))
+            .select("source", "number", "source_size", F.least("cap", F.col("level") * F.col("weight")).alias("target")))
 
 
-def sainte_lague_blocks(claim: Column, block: int) -> Column:
-    """Blocks won by a claim of so many words.
+def shard_quotas(shards: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """``shards`` (number, shard, blocks, share) with the blocks that each takes as ``quota``.
 
-    The blocks go to the highest quotients claim / (2 k + 1), k being the blocks
-    won so far, as long as a quotient reaches half a block; that many quotients
-    are the claim in blocks, rounded.
+    A source takes ``share`` times its blocks, rounded.  These go one by one to the shard
+    with the highest quotient blocks / (2 k + 1), k being what it has won so far.  Far
+    from its even part a shard surely wins or loses, so only the few quotients around
+    it are ranked.  No shard takes a block more than ``most`` times.
     """
-    return F.floor(claim / block + 0.5)
+    source = Window.partitionBy("number")
+    whole, seats = F.sum("blocks").over(source), F.floor(F.col("share") * F.sum("blocks").over(source) + 0.5)
+    even = F.floor(seats * F.col("blocks") / F.greatest(whole, F.lit(1)))
+    slack = F.ceil(F.col("blocks") * F.count(F.lit(1)).over(source) / F.greatest(2 * whole, F.lit(1))) + 1
+    bounds = (shards.withColumn("seats", seats).withColumn("even", even).withColumn("slack", slack)
+              .withColumn("sure", F.greatest(F.col("even") - F.col("slack"), F.lit(0)))
+              .withColumn("top", F.least(F.col("even") + F.col("slack"), most * F.col("blocks")))
+              .withColumn("open", F.col("seats") - F.sum("sure").over(source)))
+    tries = bounds.filter("top > sure").withColumn("k", F.explode(F.sequence(F.col("sure"), F.col("top") - 1)))
+    ranking = source.orderBy(F.desc(F.col("blocks") / (2 * F.col("k") + 1)), "shard", "k")
+    won = F.row_number().over(ranking) <= F.col("open")
+    return (tries.withColumn("won", won.cast("long")).groupBy(*shards.columns)
+            .agg((F.first("sure") + F.sum("won")).alias("quota")))
 
 
 def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: int = MOST_COPIES,
@@ -73,30 +88,41 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = SHARE, most: in
     shards = F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_words))
     rows = (sizes.alias("s").join(targets.alias("t"),
                                   F.col("s.source").eqNullSafe(F.col("t.source")))
-            .select("s.*", "source_size", "target")
+            .select("s.*", "number", "source_size", "target")
             .withColumn("order", F.xxhash64("doc_id", F.lit(seed)))
             .withColumn("shard", F.pmod(F.xxhash64("order"), shards)))
-    shard = Window.partitionBy("source", "shard")
-    stream = shard.orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (rows.withColumn("start", F.coalesce(F.sum("size").over(stream), F.lit(0)))
-              .withColumn("shard_size", F.sum("size").over(shard)))
-    claim = F.col("target") * F.col("shard_size") / F.greatest("source_size", F.lit(1))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("shard_size") / block_words))
-    run = (placed.withColumn("quota", sainte_lague_blocks(claim, block_words))
-           .withColumn("blocks", blocks)
-           .withColumn("copies", F.floor(F.col("quota") / F.col("blocks")))
-           .withColumn("from", F.pmod(F.xxhash64("source", "shard", F.lit(seed)), F.col("blocks")) * block_words)
-           .withColumn("to", F.col("from") + F.pmod("quota", "blocks") * block_words))
-    # The run of blocks may pass the shard's end and go on at its start.
-    lap = F.col("blocks") * block_words
+    longest = max(1, min(block_words, shard_words // LEAST_BLOCKS))
+    block = F.least(F.lit(longest), F.greatest(F.floor(F.col("source_size") / LEAST_BLOCKS), F.lit(1)))
+    claims = (rows.groupBy("number", "shard")
+              .agg(F.sum("size").alias("shard_size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
+              .filter("shard_size > 0")
+              .select("number", "shard", "shard_size", (F.col("target") / F.col("source_size")).alias("share"),
+                      F.greatest(F.floor(F.col("shard_size") / block + 0.5), F.lit(1)).alias("blocks")))
+    quotas = shard_quotas(claims, most).select("number", "shard", "shard_size", "blocks", "quota")
+    stream = Window.partitionBy("number", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.withColumn("start", F.coalesce(F.sum("size").over(stream), F.lit(0))).join(quotas, ["number", "shard"], "left")
+
+    def words_before(block: Column) -> Column:
+        """Words of the shard before a block; after the last block the shard starts anew."""
+        lap = F.floor(block / F.col("blocks"))
+        return lap * F.col("shard_size") + F.floor((block - lap * F.col("blocks")) * F.col("shard_size") / F.col("blocks"))
+
+    first_block = F.pmod(F.xxhash64("number", "shard", F.lit(seed)), F.col("blocks"))
+    run = (placed.withColumn("copies", F.floor(F.col("quota") / F.col("blocks")))
+           .withColumn("from", words_before(first_block))
+           .withColumn("to", words_before(first_block + F.pmod("quota", "blocks"))))
     end = F.col("start") + F.col("size")
 
     def overlap(a: Column, b: Column) -> Column:
         return F.greatest(F.lit(0), F.least(b, end) - F.greatest(a, F.col("start")))
 
+    lap = F.col("shard_size")
     tail, head = overlap(F.col("from"), F.col("to")), overlap(F.col("from") - lap, F.col("to") - lap)
     first = F.when(tail > 0, F.greatest(F.col("from") - F.col("start"), F.lit(0))).otherwise(F.lit(0))
-    return (run.withColumn("part_words", tail + head).withColumn("first_word", first)
+    none = F.col("size") == 0
+    return (run.withColumn("part_words", F.when(none, F.lit(0)).otherwise(tail + head).cast("long"))
+            .withColumn("first_word", F.when(none, F.lit(0)).otherwise(first).cast("long"))
+            .withColumn("copies", F.when(none, F.lit(0)).otherwise(F.col("copies")).cast("long"))
             .select("doc_id", "source", "size", "source_size", "target", "copies", "first_word", "part_words",
                     (F.col("copies") * F.col("size") + F.col("part_words")).alias("taken")))
 

@@ -17,7 +17,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.common import ready, stored, text_or_empty
+from clickstar.llm.common import ready, stored, text_or_empty, without_repeated_rows
 from clickstar.operators.graph import connected_components
 
 WORDS = 5
@@ -273,6 +273,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of near copies."""
-    gone = near_copies(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each class of near copies, also of fully repeated rows."""
+    classes = stored(near_copies(docs).select("doc_id", "kept"), "kept")
+    gone = classes.filter("NOT kept").select("doc_id").distinct()
+    return without_repeated_rows(docs.join(gone, "doc_id", "left_anti").select(*docs.columns), classes.filter("kept"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.common import let, text_or_empty
-from clickstar.llm.spans import match_spans
+from clickstar.llm.spans import match_spans, overlaps
 
 # kind: (pattern, group that holds the secret, its least length)
 FORMATS = {
@@ -54,28 +54,28 @@ ALLOWED = (
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits, of any ``window`` characters in a row.
 
-    Keeps the sum of c log2 c over the counts c of the window's characters.  As a
-    character enters or leaves, only its own term changes.
+    Keeps the window's count c of each character, and the sum of c log2 c.  As one
+    character enters and another leaves, only their counts and terms change.
     """
     def term(c: Column) -> Column:
         return F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(F.lit(0.0))
 
-    def count(part: Column, ch: Column) -> Column:
-        return F.size(F.filter(part, lambda x: x == ch))
-
     def scan(chars: Column) -> Column:
+        return let(F.array_distinct(chars), lambda kinds: let(
+            F.transform(chars, lambda c: F.array_position(kinds, c).cast("int") - 1), lambda codes: slide(codes, F.size(kinds))))
+
+    def slide(codes: Column, kinds: Column) -> Column:
         def step(a: Column, i: Column) -> Column:
-            ch = F.get(chars, i)
-            old = F.get(chars, i - window)
-            before = F.slice(chars, F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window)))
-            left = F.when(i >= window, term(count(before, old) - 1) - term(count(before, old))).otherwise(F.lit(0.0))
-            inside = F.slice(chars, F.greatest(i - window + 2, F.lit(1)), F.least(i, F.lit(window - 1)))
-            total = a["sum"] + left + term(count(inside, ch) + 1) - term(count(inside, ch))
+            new, old = F.get(codes, i), F.when(i >= window, F.get(codes, i - window)).otherwise(F.lit(-1))
+            more, fewer = F.get(a["counts"], new), F.get(a["counts"], old)
+            left = F.when(old >= 0, term(fewer - 1) - term(fewer)).otherwise(F.lit(0.0))
+            total = F.when(new == old, a["sum"]).otherwise(a["sum"] + left + term(more + 1) - term(more))
+            counts = F.transform(a["counts"], lambda c, k: c + (k == new).cast("int") - (k == old).cast("int"))
             full = math.log2(window) - total / window
-            return F.struct(total.alias("sum"), F.when(i >= window - 1, F.greatest(a["most"], full))
-                            .otherwise(a["most"]).alias("most"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1),
-                           F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("most")), step, lambda a: a["most"])
+            return F.struct(counts.alias("counts"), total.alias("sum"),
+                            F.when(i >= window - 1, F.greatest(a["most"], full)).otherwise(a["most"]).alias("most"))
+        start = F.struct(F.array_repeat(F.lit(0), kinds).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("most"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda a: a["most"])
     return F.when(F.char_length(value) >= window, let(F.split(value, ""), scan)).otherwise(F.lit(0.0))
 
 
@@ -112,11 +112,10 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         return lambda s: F.char_length(s["value"]) >= least
 
     rows = docs.select("doc_id", text_or_empty().alias("_text"))
-    known = []
-    for kind, (pattern, group, least) in FORMATS.items():
-        spans = match_spans(text, pattern, group)
-        known.append(named(F.filter(spans, long_enough(least)), kind))
-    rows = rows.select("doc_id", F.concat(*known).alias("known"),
-                       F.filter(match_spans(text, CANDIDATE), lambda s: looks_random(s["value"])).alias("mixed"))
-    new = F.filter("mixed", lambda m: ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
-    return rows.select("doc_id", F.array_sort(F.concat("known", named(new, "entropy"))).alias("found"))
+    known = {kind: F.filter(match_spans(text, pattern, group), long_enough(least))
+             for kind, (pattern, group, least) in FORMATS.items()}
+    rows = rows.select("doc_id", *[spans.alias(kind) for kind, spans in known.items()],
+                       F.filter(match_spans(text, CANDIDATE), lambda s: looks_random(s["value"])).alias("entropy"))
+    for kind in FORMATS:
+        rows = rows.withColumn("entropy", F.filter("entropy", lambda s: ~overlaps(F.col(kind), s)))
+    return rows.select("doc_id", F.array_sort(F.concat(*[named(F.col(kind), kind) for kind in kinds])).alias("found"))
