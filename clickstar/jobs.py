@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickstar import programs, session
 from clickstar.functions import keys, payload, time as timefn
 from clickstar.functions.agents import browser_family, device_type, operating_system
-from clickstar.operators import events, graph, history, learning, locations, marketing, quality, sessions, sketches, star, traffic
+from clickstar.operators import events, graph, history, learning, locations, marketing, profiles, quality, sessions, sketches, star, traffic
 from clickstar.operators import warehouse as wh
 from clickstar.plans import loads, repair
 from clickstar.plans.reports import ReportStore
@@ -640,6 +640,11 @@ def named_dimensions_job(spark, tables_dir):
     return parts[0].unionByName(parts[1])
 
 
+def customer_profiles_job(spark, tables_dir):
+    """One profile per signed-in user from the stored warehouse and the local topic."""
+    return profiles.customer_profiles(warehouse(spark, tables_dir, "views"), warehouse(spark, tables_dir, "users"), clean(spark, tables_dir))
+
+
 def location_backfill_job(spark, tables_dir):
     """Store the location dimension and the stored facts with their location; return these with their place."""
     networks = spark.read.parquet(table_path(tables_dir, "ip_networks"))
