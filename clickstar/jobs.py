@@ -28,7 +28,7 @@ from clickstar.sources.landed import read_landed_events
 from clickstar.sources.replay import replay
 from clickstar.sources.sinks import JdbcStarSink, ParquetStarSink, write_topic
 from clickstar.sources.topics import LOCAL_TOPIC, read_record_stream, read_records
-from clickstar.streaming import relay, star_stream, windows
+from clickstar.streaming import relay, responses, star_stream, windows
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -735,3 +735,9 @@ def streaming_dedup_job(spark, tables_dir):
     """The first copy of every event of the replayed topic."""
     return _replayed(spark, tables_dir, "streaming_dedup", windows.dedup_stream,
                      "original_id STRING, event_time TIMESTAMP, product_id STRING, device_id STRING, record_time TIMESTAMP")
+
+
+def recommendation_response_stream_job(spark, tables_dir):
+    """When each recommendation shown was answered by a click, or that it was not, from the replayed topic."""
+    return _replayed(spark, tables_dir, "recommendation_responses", responses.recommendation_responses,
+                     "device_id STRING, original_id STRING, shown_at TIMESTAMP, clicked_at TIMESTAMP")
