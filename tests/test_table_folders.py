@@ -23,3 +23,8 @@ def test_star_stream_loads_every_file_of_a_folder(spark, folders):
     got, want = jobs.star_stream_load_job(spark, folders), jobs.fact_view_job(spark, folders)
     assert sorted(r["view_id"] for r in got.collect()) == sorted(r["view_id"] for r in want.collect())
     assert got.count() == jobs.kafka_source_job(spark, folders).count() == 6
+
+
+def test_user_upsert_sees_every_file_of_a_folder(spark, folders):
+    got = jobs.stream_dim_upsert_job(spark, folders).collect()
+    assert sorted(r["email_address"] for r in got) == ["u0@example.com", "u2@example.com", "u3@example.com"]
