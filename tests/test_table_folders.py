@@ -28,3 +28,9 @@ def test_star_stream_loads_every_file_of_a_folder(spark, folders):
 def test_user_upsert_sees_every_file_of_a_folder(spark, folders):
     got = jobs.stream_dim_upsert_job(spark, folders).collect()
     assert sorted(r["email_address"] for r in got) == ["u0@example.com", "u2@example.com", "u3@example.com"]
+
+
+def test_relay_copies_every_file_of_a_folder(spark, folders):
+    want = sorted(r["value"] for r in jobs.source_records(spark, folders).collect())
+    assert sorted(r["value"] for r in jobs.topic_relay_job(spark, folders).collect()) == want
+    assert jobs.relay_to_star_job(spark, folders).count() == len(want) == 6
