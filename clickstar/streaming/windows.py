@@ -65,21 +65,32 @@ def windowed_view_counts(records: DataFrame) -> DataFrame:
 _DEDUP_COLUMNS = "original_id string, event_time timestamp, product_id string, device_id string, record_time timestamp"
 
 
-def _first_copy(remember: pd.Timedelta):
-    """Stateful function that lets an id's first record pass and drops others while the id is remembered.
+# Ids are dealt to this many pieces of state, since a call of the stateful function costs far more than an id.
+DEDUP_PIECES = 4096
+
+
+def _first_copies(remember: pd.Timedelta):
+    """Stateful function that lets each id's first record pass and drops others while the id is remembered.
 
     Copies may share a micro-batch, in any order, so the earliest record of the batch passes.
+    A piece of state holds its ids with the times until which they are remembered.
     """
     def run(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        known = dict(zip(*state.get)) if state.exists else {}
+        if not state.hasTimedOut:
+            rows = pd.concat(copies).sort_values(["record_time", "partition", "offset"]).drop_duplicates("_dedup_key")
+            first = rows[[k not in known for k in rows["_dedup_key"]]]
+            until = (first["event_time"] + remember).dt.as_unit("ms").astype("int64")
+            known.update(zip(first["_dedup_key"], until.tolist()))
+            if len(first):
+                yield first.drop(columns=["_dedup_key", "_piece", "partition", "offset"])
+        passed = state.getCurrentWatermarkMs()
+        known = {k: t for k, t in known.items() if t >= passed}
+        if known:
+            state.update((list(known), list(known.values())))
+            state.setTimeoutTimestamp(max(*known.values(), passed + 1))
+        elif state.exists:
             state.remove()
-        elif not state.exists:
-            rows = pd.concat(copies)
-            first = rows.sort_values(["record_time", "partition", "offset"]).head(1)
-            until = int((first["event_time"].iloc[0] + remember).timestamp() * 1000)
-            state.update((until,))
-            state.setTimeoutTimestamp(max(until, state.getCurrentWatermarkMs() + 1))
-            yield first.drop(columns=["_dedup_key", "partition", "offset"])
     return run
 
 
@@ -90,9 +101,11 @@ def dedup_stream(records: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFr
     """
     views = streamed_views(records).filter(F.col("event_time").isNotNull())
     columns = [c.split()[0] for c in _DEDUP_COLUMNS.split(", ")]
-    return (views.select(*columns, "partition", "offset", "_dedup_key").withWatermark("event_time", watermark)
-            .groupBy("_dedup_key")
-            .applyInPandasWithState(_first_copy(pd.Timedelta(watermark)), _DEDUP_COLUMNS, "until long", "append", "EventTimeTimeout"))
+    piece = F.pmod(F.xxhash64("_dedup_key"), F.lit(DEDUP_PIECES)).alias("_piece")
+    return (views.select(*columns, "partition", "offset", "_dedup_key", piece).withWatermark("event_time", watermark)
+            .groupBy("_piece")
+            .applyInPandasWithState(_first_copies(pd.Timedelta(watermark)), _DEDUP_COLUMNS,
+                                    "ids array<string>, until array<bigint>", "append", "EventTimeTimeout"))
 
 
 def upsert_user_batch(batch: DataFrame, batch_id: int, sink, initial: DataFrame) -> int:

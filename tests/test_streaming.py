@@ -99,3 +99,19 @@ def test_user_upsert_uses_stored_table_and_replays_cleanly(spark):
     assert windows.upsert_user_batch(batch, 1, sink, initial) == 0
     stored = sorted(r.user_id for r in sink.read(spark, "dim_user").collect())
     assert stored == [2, 3]
+
+
+def state_rows(df, work):
+    """Pieces of state that a stream holds once it has read everything."""
+    q = (df.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/cp")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"])
+
+
+def test_ids_share_pieces_of_state(spark, monkeypatch):
+    monkeypatch.setattr(windows, "DEDUP_PIECES", 3, raising=False)
+    work = tempfile.mkdtemp()
+    write_batches(spark, f"{work}/topic", [[(i, event(f"e{i % 30}", i % 30)) for i in range(60)]])
+    assert state_rows(windows.dedup_stream(read_record_stream(spark, f"{work}/topic")), work) <= 3
+    assert sorted(r.original_id for r in spark.read.parquet(f"{work}/out").collect()) == sorted(f"e{i}" for i in range(30))
