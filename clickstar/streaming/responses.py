@@ -1,13 +1,15 @@
 """What became of each recommendation shown: the shopper's next click on one, or none.
 
-A device's events are dealt to half hours, so that a busy device is many small pieces of
-state. A click goes to its own half hour and the one before, since it answers showings up to
-30 minutes old. A piece of state holds open showings and the clicks that can still answer one.
+Events are dealt to half hours, so that a busy device is many small pieces of state, and a half
+hour's devices to a few pieces, since a call of the stateful function costs far more than an event.
+A click goes to its own half hour and the one before, since it answers showings up to 30 minutes
+old. A piece of state holds open showings and the clicks that can still answer one.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +24,9 @@ WATERMARK = "3600001 milliseconds"  # an event exactly one hour behind is still
 ANSWER_MICROS = 30 * 60 * 1_000_000
 SHOWN, CLICKED, AHEAD = "recommendation_shown", "recommendation_click", "ahead_of_arrival"
 
-_STATE = "event_keys array<string>, original_ids array<string>, kinds array<string>, times array<bigint>"
+PIECES = 16  # of a half hour
+
+_STATE = "devices array<string>, event_keys array<string>, original_ids array<string>, kinds array<string>, times array<bigint>"
 _ANSWERS = "device_id string, original_id string, shown_micros bigint, clicked_micros bigint"
 
 
@@ -33,22 +37,24 @@ def first_answer(clicks: list[int], shown: int) -> int | None:
 
 
 def _close_showings(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a half hour's events; emit the showings that no on-time click can answer any more."""
-    events = {k: (i, kind, t) for k, i, kind, t in zip(*state.get)} if state.exists else {}
+    """Take in events of a half hour; emit the showings that no on-time click can answer any more."""
+    events = {(d, k): (i, kind, t) for d, k, i, kind, t in zip(*state.get)} if state.exists else {}
     for rows in batches:
-        for k, i, kind, t in zip(rows["event_key"], rows["original_id"], rows["kind"], rows["time"]):
-            if k not in events or kind == AHEAD:
-                events[k] = (i, kind, int(t))
+        for d, k, i, kind, t in zip(rows["device_id"], rows["event_key"], rows["original_id"], rows["kind"], rows["time"]):
+            if (d, k) not in events or kind == AHEAD:
+                events[d, k] = (i, kind, int(t))
     passed = (state.getCurrentWatermarkMs() + 1) * 1000
-    clicks = sorted(t for _, kind, t in events.values() if kind == CLICKED)
-    closed = [(key[0], i, t, first_answer(clicks, t)) for i, kind, t in events.values()
+    clicks = defaultdict(list)
+    for t, d in sorted((t, d) for (d, _), (_, kind, t) in events.items() if kind == CLICKED):
+        clicks[d].append(t)
+    closed = [(d, i, t, first_answer(clicks[d], t)) for (d, _), (i, kind, t) in events.items()
               if kind == SHOWN and t + ANSWER_MICROS < passed]
     open_since = min((t for _, kind, t in events.values() if kind == SHOWN and t + ANSWER_MICROS >= passed), default=None)
     needed_from = passed if open_since is None else min(open_since, passed)
     kept = {k: e for k, e in events.items()
             if (e[2] + ANSWER_MICROS >= passed if e[1] == SHOWN else e[2] >= needed_from)}
     if kept:
-        state.update((list(kept), *(list(column) for column in zip(*kept.values()))))
+        state.update(tuple(list(column) for column in (*zip(*kept), *zip(*kept.values()))))
         due = max(t for _, _, t in kept.values()) if open_since is None else open_since + ANSWER_MICROS
         state.setTimeoutTimestamp(max(due // 1000 - 1, state.getCurrentWatermarkMs(), 1))
     elif state.exists:
@@ -81,9 +87,10 @@ def recommendation_responses(records: DataFrame) -> DataFrame:
     half_hours = (F.when(F.col("collection") == SHOWN, F.array(half_hour))
                   .when(F.col("collection") == CLICKED, F.array(half_hour - 1, half_hour)))
     kind = F.when(F.col("seen").isNull(), F.lit(AHEAD)).otherwise(F.col("collection"))
-    dealt = views.select("device_id", F.explode(half_hours).alias("half_hour"), "event_key", "original_id",
+    piece = F.pmod(F.xxhash64("device_id"), F.lit(PIECES))
+    dealt = views.select("device_id", F.explode(half_hours).alias("half_hour"), piece.alias("piece"), "event_key", "original_id",
                          kind.alias("kind"), time.alias("time"), "seen")
-    return (dealt.groupBy("device_id", "half_hour")
+    return (dealt.groupBy("half_hour", "piece")
             .applyInPandasWithState(_close_showings, _ANSWERS, _STATE, "append", "EventTimeTimeout")
             .select("device_id", "original_id", F.timestamp_micros("shown_micros").alias("shown_at"),
                     F.timestamp_micros("clicked_micros").alias("clicked_at")))

@@ -11,6 +11,7 @@ from clickstar.schema import RECORD_SCHEMA
 from clickstar.sources.topics import read_record_stream
 from clickstar.streaming import responses
 from tests.conftest import tables
+from tests.test_streaming import state_rows
 
 HALF_HOUR, HOUR = pd.Timedelta(minutes=30), pd.Timedelta(hours=1)
 
@@ -77,3 +78,13 @@ def test_ties_limits_copies_and_wrong_clocks(spark):
     got = sorted((str(r["original_id"]), r["device_id"], r["clicked_at"] and f"{r['clicked_at']:%H:%M}") for r in rows)
     assert got == [("None", "d", None), ("next-batch", "d", "02:50"), ("other-device", "e", None),
                    ("same-time", "d", "01:00"), ("to-the-limit", "d", "02:40"), ("unanswered", "d", None)]
+
+
+def test_devices_of_a_half_hour_share_pieces_of_state(spark):
+    """Forty made-up devices are shown something in the same minute."""
+    at = pd.Timestamp("2026-03-03 01:00")
+    rows = [(None, json.dumps({"_id": f"e{i}", "time_stamp": at.timestamp() * 1000, "device_id": f"d{i}",
+                               "collection": "recommendation_shown"}).encode(), "t", 0, i, at.to_pydatetime(), 0) for i in range(40)]
+    work = session.new_work_dir(spark, "shared_state")
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{work}/topic")
+    assert 0 < state_rows(responses.recommendation_responses(read_record_stream(spark, f"{work}/topic")), work) <= 16
