@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clickstar import jobs
 from clickstar.operators import graph, traffic, warehouse
@@ -330,3 +331,15 @@ def test_page_rank_random_graph_against_numpy(spark):
         flow = (r[out > 0, None] * (m[out > 0] / out[out > 0, None])).sum(axis=0)
         r = 0.15 / len(nodes) + 0.85 * (flow + r[out == 0].sum() / len(nodes))
     assert max(abs(got[p] - r[idx[p]]) for p in nodes) < 1e-10
+
+
+def test_page_rank_reads_its_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def weight(_):
+        seen.add(1)
+        return 1.0
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "src string, dst string").withColumn("weight", weight("src"))
+    assert graph.page_rank(edges).count() == 4
+    assert seen.value == 3
