@@ -16,9 +16,12 @@ from clickstar.llm.jobs import table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the classifier does not reject."""
+    """Documents that the classifier does not reject.
+
+    They are stored here, as whole texts go to Python and only a write can bound how many at once.
+    """
     model = quality.fit_quality(docs, table(spark, tables_dir, "labels"))
-    return docs.filter(quality.quality_score(F.col("text"), model) >= quality.KEEP_FROM)
+    return stored(docs.filter(quality.quality_score(F.col("text"), model) >= quality.KEEP_FROM), "judged", batch_rows=1000)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
