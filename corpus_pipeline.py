@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from clickstar.llm import exact_dedup, mixing, near_dedup, packing
 from clickstar.llm import quality_classifier as quality
-from clickstar.llm.common import stored
+from clickstar.llm.common import BATCH_ROWS, stored
 from clickstar.llm.jobs import table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the classifier does not reject.
 
-    They are stored here, as whole texts go to Python and only a write can bound how many at once.
+    Whole texts go to Python, so from here on the session sends it few rows at once.
     """
+    spark.conf.set(BATCH_ROWS, "1000")
     model = quality.fit_quality(docs, table(spark, tables_dir, "labels"))
-    return stored(docs.filter(quality.quality_score(F.col("text"), model) >= quality.KEEP_FROM), "judged", batch_rows=1000)
+    return docs.filter(quality.quality_score(F.col("text"), model) >= quality.KEEP_FROM)
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
